@@ -7,6 +7,9 @@ so that shifts carry across years.
 
 from __future__ import annotations
 
+import calendar
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +20,13 @@ def yyyymm_shift(yyyymm: int, months: int) -> int:
     return (index // 12) * 100 + index % 12 + 1
 
 
+def add_months_to_date(day: date, months: int) -> date:
+    """Calendar-month shift of a run date; the day is clamped to the end of a shorter month."""
+    index = day.year * 12 + day.month - 1 + months
+    year, month = index // 12, index % 12 + 1
+    return date(year, month, min(day.day, calendar.monthrange(year, month)[1]))
+
+
 def yyyymm_range(first: int, last: int) -> list[int]:
     """Every month from ``first`` to ``last`` inclusive."""
     months = []

@@ -28,7 +28,7 @@ from distriflow.functions.periods import yyyymm, yyyymm_range, yyyymm_shift
 from distriflow.operators.latest import newest_upload_rows
 from distriflow.operators.mapping import known_codes, product_dimension, remap_codes
 from distriflow.plans import supply
-from distriflow.session import run_folder
+from distriflow.session import checkpoint_root, run_folder
 from distriflow.settings import DEFAULT_SETTINGS, RunSettings
 from distriflow.sources import curate
 from distriflow.sources.feeds import Feeds
@@ -267,12 +267,25 @@ PLAN_COLUMNS = [
 
 
 class InventoryPlanner:
-    """All stages of one cycle's plan over the feeds of ``base_dir``, built lazily as DataFrames."""
+    """All stages of one cycle's plan over the feeds of ``base_dir``, built lazily as DataFrames.
 
-    def __init__(self, spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS):
+    With ``materialize`` the stages read by several branches (demand timeline, arrival feed, ledger,
+    plan rows) are checkpointed to the session's checkpoint folder when first used, so each is computed
+    once and later stages start from a short lineage.
+    """
+
+    def __init__(
+        self, spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS, materialize: bool = False
+    ):
         self.spark = spark
         self.settings = settings
         self.feeds = Feeds(spark, base_dir)
+        self.materialize = materialize
+        if materialize:
+            checkpoint_root(spark)
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     @cached_property
     def product_codes(self) -> DataFrame:
@@ -300,7 +313,7 @@ class InventoryPlanner:
 
     @cached_property
     def timeline(self) -> DataFrame:
-        return demand_timeline(self.monthly, self.forecast, self.product_codes, self.settings)
+        return self._shared(demand_timeline(self.monthly, self.forecast, self.product_codes, self.settings))
 
     @cached_property
     def confirmed_arrivals(self) -> DataFrame:
@@ -317,9 +330,11 @@ class InventoryPlanner:
     @cached_property
     def feed(self) -> DataFrame:
         f = self.feeds
-        return supply.arrival_feed(
-            f["order_lines"], f["order_headers"], f["invoice_lines"], f["distributor_master"],
-            f["material_master"], f["shipment_confirmations"], self.settings,
+        return self._shared(
+            supply.arrival_feed(
+                f["order_lines"], f["order_headers"], f["invoice_lines"], f["distributor_master"],
+                f["material_master"], f["shipment_confirmations"], self.settings,
+            )
         )
 
     @cached_property
@@ -332,7 +347,7 @@ class InventoryPlanner:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return stock_ledger(self.timeline, self.stock, self.product_codes, self.confirmed_arrivals)
+        return self._shared(stock_ledger(self.timeline, self.stock, self.product_codes, self.confirmed_arrivals))
 
     @cached_property
     def adjustments(self) -> DataFrame:
@@ -366,7 +381,7 @@ class InventoryPlanner:
         projected = self.projection.select(
             *ROW_KEY, "demand", "opening_stock", "arrivals", F.lit(0.0).alias("adjustment"), "is_suggested"
         )
-        return stock_cover(history.unionByName(projected), self.settings)
+        return self._shared(stock_cover(history.unionByName(projected), self.settings))
 
     @cached_property
     def plan(self) -> DataFrame:
@@ -589,8 +604,8 @@ def validate_inputs(
 # Jobs.
 
 
-def _planner(spark: SparkSession, base_dir: str, settings: RunSettings) -> InventoryPlanner:
-    return InventoryPlanner(spark, base_dir, settings)
+def _planner(spark: SparkSession, base_dir: str, settings: RunSettings, materialize: bool = True) -> InventoryPlanner:
+    return InventoryPlanner(spark, base_dir, settings, materialize)
 
 
 def latest_forecast_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:

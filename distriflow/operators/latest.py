@@ -23,8 +23,11 @@ def newest_upload_rows(
 
     Repeated rows inside the kept upload stay. Unit columns must not be null.
     """
+    # Distinct uploads per unit first: a hash aggregate combined map-side, leaving one row per upload,
+    # so the pick of the newest (a sort-based aggregate over a struct) only sees that small table.
+    uploads = df.select(*unit, load_ts, upload).distinct()
     winners = (
-        df.groupBy(*unit)
+        uploads.groupBy(*unit)
         .agg(F.max(F.struct(F.col(load_ts), F.col(upload))).alias("_newest"))
         .select(*unit, F.col("_newest")[load_ts].alias(load_ts), F.col("_newest")[upload].alias(upload))
     )

@@ -50,3 +50,15 @@ def parse_money(text: Column) -> Column:
 def parse_dmy(text: Column) -> Column:
     """A ``dd.mm.yyyy`` date, null when the text is not one."""
     return F.try_to_date(F.trim(text), "dd.MM.yyyy")
+
+
+def title_case(text: Column, keep_as_is: Iterable[str] = ()) -> Column:
+    """Each word capitalised and runs of spaces collapsed, except names listed in ``keep_as_is``."""
+    titled = F.initcap(F.regexp_replace(F.trim(text), r"\s+", " "))
+    kept = list(keep_as_is)
+    return F.when(text.isin(kept), text).otherwise(titled) if kept else titled
+
+
+def format_percent(value: Column) -> Column:
+    """Two decimals and a percent sign; a missing value prints ``0.00%``."""
+    return F.format_string("%.2f%%", F.coalesce(value.cast("double"), F.lit(0.0)))

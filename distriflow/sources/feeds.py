@@ -14,6 +14,18 @@ def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
+def read_feed_csv(spark: SparkSession, path: str, name: str, file_glob: str | None = None) -> DataFrame:
+    """Uploaded CSV files of feed ``name`` with a header, bound to the declared schema (never inferred).
+
+    ``file_glob`` keeps only matching file names (for example ``"*DAILY_SELLOUT*.csv"``); every matching
+    file of the folder is read and stacked by column position of the declared schema.
+    """
+    reader = spark.read.schema(FEED_SCHEMAS[name]).option("header", True).option("mode", "PERMISSIVE")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.csv(path)
+
+
 class Feeds:
     """Lazy access to the raw feeds of one base folder. Nothing is read until an action runs."""
 

@@ -74,6 +74,24 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str, fmt: st
     return spark.read.schema(schema).format(fmt).load(path)
 
 
+def register_table(
+    spark: SparkSession, name: str, path: str, schema: StructType | str, partition_by: Sequence[str] = (),
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Declare an external table over ``path`` in the session catalog and discover its partitions."""
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
+def create_table_as(df: DataFrame, name: str) -> None:
+    """Replace a report table in the catalog with the rows of ``df``."""
+    df.write.mode("overwrite").saveAsTable(name)
+
+
 def export_csv(df: DataFrame, path: str, single_file: bool = False, partition_by: Sequence[str] = ()) -> None:
     """CSV with a header. ``single_file`` funnels the rows into one task and is meant for small reports."""
     out = df.coalesce(1) if single_file else df

@@ -177,3 +177,26 @@ def test_reupload_replaces_only_its_partition(spark):
     replace_partitions(spark.createDataFrame([("a", 9, "P1")], schema), path, ["p"])
     got = sorted((r.k, r.v, r.p) for r in read_table(spark, path, schema).collect())
     assert got == [("a", 9, "P1"), ("c", 3, "P2")]
+
+
+def test_ranked_order_and_text_helpers(spark):
+    from distriflow.functions.codes import format_percent, title_case
+    from distriflow.operators.ordering import order_by_ranking
+
+    df = spark.createDataFrame([("B",), ("Z",), ("A",), ("C",)], "r STRING")
+    assert [r.r for r in order_by_ranking(df, "r", ["C", "A"]).collect()] == ["C", "A", "B", "Z"]
+    text = spark.createDataFrame([("  west   africa ", 0.12345), ("KSA", None)], "t STRING, v DOUBLE")
+    got = text.select(title_case(F.col("t"), ["KSA"]).alias("t"), format_percent(F.col("v")).alias("v")).collect()
+    assert [(r.t, r.v) for r in got] == [("West Africa", "0.12%"), ("KSA", "0.00%")]
+
+
+def test_csv_feed_with_declared_schema(spark):
+    from distriflow.sources.feeds import read_feed_csv
+
+    folder = tempfile.mkdtemp(prefix="csv-feeds-")
+    with open(os.path.join(folder, "TARGETS_1.csv"), "w") as handle:
+        handle.write("distributor_code,year,period,brand,cases,load_ts,source_file\nD1,2026,P3,Brand,1.5,2026-03-01 08:00:00,TARGETS_1\n")
+    with open(os.path.join(folder, "OTHER.csv"), "w") as handle:
+        handle.write("x\n1\n")
+    (row,) = read_feed_csv(spark, folder, "sales_targets", "*TARGETS*.csv").collect()
+    assert (row.distributor_code, row.year, row.period, row.cases) == ("D1", 2026, "P3", 1.5)

@@ -172,7 +172,7 @@ _PROJECTION_TYPE = (
 )
 
 
-def _projection_fold(window_days: int, cycle: int) -> str:
+def _projection_fold(window_days: int) -> str:
     """SQL fold over one series ``s`` (sorted by month) given its horizon ``h`` and cover days ``days``."""
     row = "get(s, i)"
     prev = "get(acc, i - 1)"
@@ -184,10 +184,8 @@ def _projection_fold(window_days: int, cycle: int) -> str:
         f"ELSE {prev}.opening_stock + greatest({prev}.arrivals, 0D) - {prev}.demand END"
     )
     need = f"(({next1} + {next2}) / {window_days}D * days - (({stock}) - {row}.demand))"
-    first_arrivals = (
-        f"CASE WHEN {row}.yyyymm = {cycle} THEN coalesce({row}.current_arrivals, 0D) "
-        f"ELSE coalesce({row}.confirmed, 0D) END"
-    )
+    # Row 0 takes the cycle month's arrivals; a series without a cycle-month row has none (null).
+    first_arrivals = f"{row}.current_arrivals"
     arrivals = (
         f"CASE WHEN i = 0 THEN {first_arrivals} "
         f"WHEN i <= size(s) - 3 THEN (CASE WHEN {row}.yyyymm > h THEN {need} ELSE coalesce({row}.firm, 0D) END) "
@@ -228,19 +226,19 @@ def project_stock(
     """
     cycle = settings.cycle_yyyymm
     future = ledger.where(F.col("yyyymm") >= cycle).select(
-        *ROW_KEY, "demand", F.col("opening_stock").alias("stock"), F.col("arrivals").alias("confirmed")
+        *ROW_KEY, "demand", F.col("opening_stock").alias("stock")
     )
     firm = consolidated.select(*SERIES, F.col("arrival_yyyymm").alias("yyyymm"), F.col("cases").alias("firm"))
     current = month_arrivals.select(*SERIES, F.lit(cycle).alias("yyyymm"), F.col("arrivals").alias("current_arrivals"))
     rows = future.join(firm, ROW_KEY, "left").join(current, ROW_KEY, "left").join(horizon, ROW_KEY, "left")
     rows = series_cover_days(rows, product_codes, cover_targets)
-    month = F.struct("yyyymm", "demand", "firm", "stock", "confirmed", "current_arrivals")
+    month = F.struct("yyyymm", "demand", "firm", "stock", "current_arrivals")
     series = rows.groupBy(*SERIES).agg(
         F.sort_array(F.collect_list(month)).alias("s"),
         F.max("horizon").alias("h"),
         F.max("cover_days").alias("days"),
     )
-    folded = series.select(*SERIES, F.expr(_projection_fold(settings.cover_window_days, cycle)).alias("p"))
+    folded = series.select(*SERIES, F.expr(_projection_fold(settings.cover_window_days)).alias("p"))
     return folded.select(*SERIES, F.inline("p")).select(
         *ROW_KEY, "demand", "opening_stock", "arrivals", "is_suggested"
     )

@@ -135,7 +135,7 @@ def test_matches_brute_force_on_random_series(spark):
     got = _project(spark, series)
     for dist, product, months, arrivals_now, h, days in series:
         first = min(m[0] for m in months if m[0] >= SETTINGS.cycle_yyyymm)
-        now = arrivals_now if first == SETTINGS.cycle_yyyymm else 0.0
+        now = arrivals_now if first == SETTINGS.cycle_yyyymm else None
         for ym, os_t, arr, sug in _brute_force(months, now, h, days):
             row = got[(dist, product, ym)]
             for a, b in ((row.opening_stock, os_t), (row.arrivals, arr)):

@@ -59,9 +59,13 @@ def date_yyyymm(day: Column) -> Column:
 
 
 def parse_period(text: Column) -> Column:
-    """Period number from ``"3"`` or ``"P3"``; null unless it is 1-12."""
-    digits = F.regexp_extract(F.trim(text), r"^[Pp]?([0-9]{1,2})$", 1)
-    value = F.when(digits != "", digits.try_cast("int"))
+    """Period number from ``"3"`` or ``"P3"``; null unless it is 1-12.
+
+    Written without regular expressions: it runs on every row of the largest feeds.
+    """
+    trimmed = F.trim(text)
+    digits = F.when(F.upper(F.substring(trimmed, 1, 1)) == "P", F.substring(trimmed, 2, 3)).otherwise(trimmed)
+    value = F.when(F.length(digits).between(1, 2), digits.try_cast("int"))
     return F.when(value.between(1, 12), value)
 
 

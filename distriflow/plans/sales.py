@@ -70,18 +70,23 @@ def month_to_date(daily: DataFrame, labels: DataFrame, geography: DataFrame) ->
     return _volume(newest_snapshots(daily), labels, geography, "cases_mtd", "sales_volume")
 
 
-def prior_month_to_date(
-    daily: DataFrame, labels: DataFrame, geography: DataFrame, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Last month's sales up to the same day of the month, reported under the run month."""
+def prior_month_to_date_rows(daily: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Last month's newest snapshot on or before the same day a month ago, per distributor and SKU,
+    labelled with the run month."""
     run_month = settings.as_of.year * 100 + settings.as_of.month
     last_month = yyyymm_shift(run_month, -1)
     cutoff = add_months_to_date(settings.as_of, -1)
     rows = daily.where(
         (F.col("year") == last_month // 100) & (F.col("period") == last_month % 100) & (F.col("load_day") <= F.lit(cutoff))
     )
-    newest = rows_at_group_max(rows, ["distributor_code", "sku"], "load_day").withColumn("yyyymm", F.lit(run_month))
-    return _volume(newest, labels, geography, "cases_mtd", "prior_mtd_volume")
+    return rows_at_group_max(rows, ["distributor_code", "sku"], "load_day").withColumn("yyyymm", F.lit(run_month))
+
+
+def prior_month_to_date(
+    daily: DataFrame, labels: DataFrame, geography: DataFrame, settings: RunSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Last month's sales up to the same day of the month, reported under the run month."""
+    return _volume(prior_month_to_date_rows(daily, settings), labels, geography, "cases_mtd", "prior_mtd_volume")
 
 
 def prior_month_to_date_peak(
@@ -193,26 +198,51 @@ class SalesReport:
     def measures(self, with_targets: bool = True) -> DataFrame:
         """Sales, prior-month-to-date, prior-month and target per grain and label kind, missing as 0.
 
-        The four measures are stacked and summed in one aggregation rather than joined pairwise.
+        The newest snapshots are computed once: each snapshot row is emitted as its own month's sales
+        and, for closed months, as the following month's prior-month sales. Those rows, the
+        prior-month-to-date rows and the targets are stacked and summed in one aggregation.
         """
         s = self.settings
-        parts = [
-            month_to_date(self.daily, self.labels, self.geography),
-            prior_month_to_date(self.daily, self.labels, self.geography, s),
-            prior_month(self.daily, self.labels, self.geography, s),
-        ]
+        run_month = s.as_of.year * 100 + s.as_of.month
+        none = F.lit(None).cast("double")
+        newest = newest_snapshots(self.daily)
+        both = F.array(
+            F.struct(F.col("yyyymm").alias("ym"), F.col("cases_mtd").alias("sales"), none.alias("prior_month")),
+            F.when(
+                F.col("yyyymm") < run_month,
+                F.struct(shift_months(F.col("yyyymm"), 1).alias("ym"), none.alias("sales"), F.col("cases_mtd").alias("prior_month")),
+            ),
+        )
+        snapshot_rows = (
+            newest.select("distributor_code", "sku", F.explode(both).alias("m"))
+            .where(F.col("m").isNotNull())
+            .select(
+                "distributor_code", "sku", F.col("m.ym").alias("yyyymm"), F.col("m.sales").alias("sales"),
+                none.alias("prior_mtd"), F.col("m.prior_month").alias("prior_month"),
+            )
+        )
+        prior_mtd_rows = prior_month_to_date_rows(self.daily, s).select(
+            "distributor_code", "sku", "yyyymm", none.alias("sales"), F.col("cases_mtd").alias("prior_mtd"),
+            none.alias("prior_month"),
+        )
+        rows = snapshot_rows.unionByName(prior_mtd_rows)
+        joined = rows.join(F.broadcast(self.labels), "sku").join(self.geography, "distributor_code")
+        factor = F.coalesce(F.col("tons_per_case"), F.lit(0.0))
+        volumes = joined.groupBy(*GRAIN, "is_overlay").agg(
+            *[
+                round2(F.sum(F.coalesce(F.col(q), F.lit(0.0)) * factor)).alias(n)
+                for q, n in (("sales", "sales_volume"), ("prior_mtd", "prior_mtd_volume"), ("prior_month", "prior_month_volume"))
+            ]
+        )
         names = ["sales_volume", "prior_mtd_volume", "prior_month_volume"]
-        if with_targets:
-            parts.append(brand_targets(self.targets, self.material, self.geography, s))
-            names.append("target")
-        stacked = None
-        for part, name in zip(parts, names):
-            shaped = part.select(*GRAIN, "is_overlay", *[
-                (F.col(name) if n == name else F.lit(None).cast("double")).alias(n) for n in names
-            ])
-            stacked = shaped if stacked is None else stacked.unionByName(shaped)
+        if not with_targets:
+            return volumes
+        targets = brand_targets(self.targets, self.material, self.geography, s)
+        stacked = volumes.withColumn("target", none).unionByName(
+            targets.select(*GRAIN, "is_overlay", *[none.alias(n) for n in names], "target")
+        )
         return stacked.groupBy(*GRAIN, "is_overlay").agg(
-            *[round2(sum_or_zero(F.col(n))).alias(n) for n in names]
+            *[round2(sum_or_zero(F.col(n))).alias(n) for n in [*names, "target"]]
         )
 
     def attainment(self) -> DataFrame:

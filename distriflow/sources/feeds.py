@@ -9,9 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from distriflow.sources.schemas import FEED_SCHEMAS
 
 
+# Feeds that grow with the number of distributors and uploads; the masters stay small.
+GROWING_FEEDS = frozenset({
+    "sellout_daily", "sellout_monthly", "demand_forecast", "stock_counts", "sales_targets",
+    "shipment_confirmations", "order_headers", "order_lines", "invoice_lines",
+})
+
+
 def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Feed ``name`` read from ``<base_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(FEED_SCHEMAS[name]).parquet(os.path.join(base_dir, f"{name}.parquet"))
+    df = spark.read.schema(FEED_SCHEMAS[name]).parquet(os.path.join(base_dir, f"{name}.parquet"))
+    return spread_narrow_scan(df) if name in GROWING_FEEDS else df
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread the rows of a scan that yields fewer partitions than the cluster has cores.
+
+    A feed stored as one file with one row group is read by a single task, and everything up to the
+    first shuffle (parsing, broadcast joins, partial aggregation) would run there. Large inputs made of
+    many files or row groups already scan in parallel and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_feed_csv(spark: SparkSession, path: str, name: str, file_glob: str | None = None) -> DataFrame:

@@ -65,19 +65,21 @@ def parse_period(text: Column) -> Column:
     """
     trimmed = F.trim(text)
     digits = F.when(F.upper(F.substring(trimmed, 1, 1)) == "P", F.substring(trimmed, 2, 3)).otherwise(trimmed)
-    value = F.when(F.length(digits).between(1, 2), digits.try_cast("int"))
+    only_digits = F.translate(digits, "0123456789", "") == ""
+    value = F.when(F.length(digits).between(1, 2) & only_digits, digits.try_cast("int"))
     return F.when(value.between(1, 12), value)
 
 
 def parse_period_label(text: Column) -> Column:
     """``yyyymm`` from ``"P<m><yyyy>"``: the last four digits are the year; null unless m is 1-12."""
-    match = r"^P([0-9]{1,2})([0-9]{4})$"
     trimmed = F.trim(text)
-    month = F.regexp_extract(trimmed, match, 1)
-    year = F.regexp_extract(trimmed, match, 2)
-    month_value = F.when(month != "", month.try_cast("int"))
-    year_value = F.when(year != "", year.try_cast("int"))
-    return F.when(month_value.between(1, 12), (year_value * 100 + month_value).cast("int"))
+    size = F.length(trimmed)
+    well_formed = (F.substring(trimmed, 1, 1) == "P") & size.between(6, 7)
+    month = F.substring(trimmed, F.lit(2), size - 5).try_cast("int")
+    year = F.substring(trimmed, -4, 4).try_cast("int")
+    digits_only = F.translate(F.substring(trimmed, 2, 6), "0123456789", "") == ""
+    ok = well_formed & digits_only & month.between(1, 12) & year.isNotNull()
+    return F.when(ok, (year * 100 + month).cast("int"))
 
 
 def quarter_label(yyyymm_col: Column) -> Column:

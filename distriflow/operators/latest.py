@@ -25,10 +25,13 @@ def newest_upload_rows(
     """
     # Distinct uploads per unit first: a hash aggregate combined map-side, leaving one row per upload,
     # so the pick of the newest (a sort-based aggregate over a struct) only sees that small table.
+    # The upload count, used by the filter, keeps the optimizer from dropping the distinct step under
+    # the maximum (a maximum alone ignores duplicates, so the distinct would look redundant).
     uploads = df.select(*unit, load_ts, upload).distinct()
     winners = (
         uploads.groupBy(*unit)
-        .agg(F.max(F.struct(F.col(load_ts), F.col(upload))).alias("_newest"))
+        .agg(F.max(F.struct(F.col(load_ts), F.col(upload))).alias("_newest"), F.count(F.lit(1)).alias("_uploads"))
+        .where(F.col("_uploads") > 0)
         .select(*unit, F.col("_newest")[load_ts].alias(load_ts), F.col("_newest")[upload].alias(upload))
     )
     return df.join(winners, [*unit, load_ts, upload], "left_semi")

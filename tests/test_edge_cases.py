@@ -42,8 +42,11 @@ def test_strip_leading_zeros(spark):
 
 
 def test_period_labels(spark):
-    df = spark.createDataFrame([("P72026",), ("P122026",), ("P132026",), ("7-2026",), (None,)], "t STRING")
-    assert [r.m for r in df.select(parse_period_label(F.col("t")).alias("m")).collect()] == [202607, 202612, None, None, None]
+    df = spark.createDataFrame(
+        [("P72026",), ("P122026",), ("P132026",), ("7-2026",), (None,), (" P012027 ",), ("P 72026",), ("PX2026",)], "t STRING"
+    )
+    got = [r.m for r in df.select(parse_period_label(F.col("t")).alias("m")).collect()]
+    assert got == [202607, 202612, None, None, None, 202701, None, None]
 
 
 def test_month_shift_carries_years(spark):

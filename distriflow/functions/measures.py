@@ -28,3 +28,18 @@ def sum_or_zero(value: Column) -> Column:
 
 def sum_nulls_as_zero(value: Column) -> Column:
     return F.sum(F.coalesce(value, F.lit(0.0)))
+
+
+def exact_product(quantity: Column, factor: Column) -> Column:
+    """``quantity * factor`` in decimal arithmetic, nulls as 0.
+
+    Sums of these products and their half-up rounding are exact for quantities with up to four and
+    factors with up to eight decimals, so a total that is exactly a half cent is never pushed to the
+    wrong side by binary floating-point error or by summation order.
+    """
+    return F.coalesce(quantity, F.lit(0.0)).cast("decimal(18,4)") * F.coalesce(factor, F.lit(0.0)).cast("decimal(12,8)")
+
+
+def round2_exact(total: Column) -> Column:
+    """Half-up rounding of a decimal total to two decimals, returned as a double."""
+    return F.round(total, 2).cast("double")

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from distriflow.functions.measures import round2, sum_nulls_as_zero
+from distriflow.functions.measures import round2_exact, sum_nulls_as_zero
 from distriflow.functions.periods import month_index, shift_months, yyyymm, yyyymm_range, yyyymm_shift
 from distriflow.operators.mapping import alias_factor, product_alias_dimension, product_factor, remap_codes
 from distriflow.plans.sales import dominant_categories
@@ -47,7 +47,8 @@ def _in_tons(rows: DataFrame, factors: DataFrame, round_rows: bool) -> DataFrame
     joined = rows.join(F.broadcast(factors.withColumnRenamed("code", "product_code")), "product_code")
     tons = F.col("cases") * F.col("tons_per_case")
     if round_rows:
-        tons = round2(tons)
+        exact = F.col("cases").cast("decimal(18,4)") * F.col("tons_per_case").cast("decimal(12,8)")
+        tons = round2_exact(exact)
     return joined.withColumn("tons", tons).where(F.col("tons").isNotNull())
 
 

@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from distriflow.functions.codes import distributor_key
-from distriflow.functions.measures import clamp_non_negative, round2, safe_ratio, sum_or_zero
+from distriflow.functions.measures import (
+    clamp_non_negative,
+    exact_product,
+    round2,
+    round2_exact,
+    safe_ratio,
+    sum_or_zero,
+)
 from distriflow.functions.periods import (
     add_months_to_date,
     quarter_label,
@@ -54,8 +61,8 @@ def _volume(rows: DataFrame, labels: DataFrame, geography: DataFrame, quantity:
     """Sum ``quantity * tons_per_case`` per grain and label kind; unknown SKUs and distributors drop."""
     keyed = rows.select("distributor_code", "sku", "yyyymm", quantity)
     joined = keyed.join(F.broadcast(labels), "sku").join(geography, "distributor_code")
-    volume = F.coalesce(F.col(quantity), F.lit(0.0)) * F.coalesce(F.col("tons_per_case"), F.lit(0.0))
-    return joined.groupBy(*GRAIN, "is_overlay").agg(round2(F.sum(volume)).alias(measure))
+    volume = exact_product(F.col(quantity), F.col("tons_per_case"))
+    return joined.groupBy(*GRAIN, "is_overlay").agg(round2_exact(F.sum(volume)).alias(measure))
 
 
 def newest_snapshots(daily: DataFrame) -> DataFrame:
@@ -227,10 +234,9 @@ class SalesReport:
         )
         rows = snapshot_rows.unionByName(prior_mtd_rows)
         joined = rows.join(F.broadcast(self.labels), "sku").join(self.geography, "distributor_code")
-        factor = F.coalesce(F.col("tons_per_case"), F.lit(0.0))
         volumes = joined.groupBy(*GRAIN, "is_overlay").agg(
             *[
-                round2(F.sum(F.coalesce(F.col(q), F.lit(0.0)) * factor)).alias(n)
+                round2_exact(F.sum(exact_product(F.col(q), F.col("tons_per_case")))).alias(n)
                 for q, n in (("sales", "sales_volume"), ("prior_mtd", "prior_mtd_volume"), ("prior_month", "prior_month_volume"))
             ]
         )

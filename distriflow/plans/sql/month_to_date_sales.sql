@@ -24,6 +24,6 @@ geography AS (
     SELECT DISTINCT upper(trim(distributor_code)) AS distributor_code, country, country_region FROM distributor_master
 )
 SELECT n.distributor_code, n.year * 100 + n.period AS yyyymm, m.brand, m.category, g.country, g.country_region,
-       round(sum(coalesce(n.cases_mtd, 0.0) * coalesce(m.tons_per_case, 0.0)), 2) AS sales_volume
+       CAST(round(sum(CAST(coalesce(n.cases_mtd, 0.0) AS DECIMAL(18, 4)) * CAST(coalesce(m.tons_per_case, 0.0) AS DECIMAL(12, 8))), 2) AS DOUBLE) AS sales_volume
 FROM newest n JOIN material m ON m.sku = n.sku JOIN geography g ON g.distributor_code = n.distributor_code
 GROUP BY ALL

@@ -1,8 +1,8 @@
 """Reference SQL for DuckDB stating what some queries return.
 
 Each file in ``plans/sql`` is named after the query it checks and reads the raw tables as views of the
-same names. A file may use another query's result by writing ``{{name}}`` where a subquery goes; the
-marker is replaced by that query's SQL. The SQL is a second, independent statement of the rules, used by
+same names. A file may use another statement by writing ``{{name}}`` where a subquery goes; the marker
+is replaced by that query's SQL or by a shared block from ``plans/sql/parts``. The SQL is a second, independent statement of the rules, used by
 the tests.
 """
 
@@ -17,11 +17,12 @@ _MARKER = re.compile(r"\{\{(\w+)\}\}")
 
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, with ``{{name}}`` markers expanded."""
-    raw = {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}
+    queries = {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}
+    raw = {**{path.stem: path.read_text() for path in sorted((SQL_DIR / "parts").glob("*.sql"))}, **queries}
 
     def expand(name: str, seen: tuple[str, ...] = ()) -> str:
         if name in seen:
             raise ValueError(f"reference SQL of {name} refers to itself")
         return _MARKER.sub(lambda m: expand(m.group(1), (*seen, name)), raw[name])
 
-    return {name: expand(name) for name in raw}
+    return {name: expand(name) for name in queries}

@@ -15,8 +15,10 @@ from distriflow.llm.graph import connected_components
 
 #: 24 bands of 4 coordinates: a pair of similarity 0.8 shares no band with a probability of 3 in a million.
 BANDS, ROWS = 24, 4
-#: Buckets up to this size are compared in full; larger ones through their smallest document, then split.
-SMALL_BUCKET = 16
+#: Buckets up to this size are compared in full, larger ones through one member after the other.
+SMALL_BUCKET = 32
+#: The comparison of large buckets ends after so many turns without a new link.
+IDLE_TURNS = 2
 
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
 _BAND_NUMBERS = np.arange(1, BANDS + 1, dtype=np.uint64)
@@ -94,19 +96,34 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent
 
 
 def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs to verify from the buckets of ``members`` (``key``, ``doc``, ``level``), and the members of large buckets.
-
-    ``level`` is the number of the first band that a member's key doesn't cover yet.
-    """
+    """Pairs to verify from the buckets of ``members`` (``key``, ``band``, ``doc``), and the members of large buckets."""
     buckets = members.groupBy("key").agg(F.min("doc").alias("center"), F.count("*").alias("size")).where("size > 1")
     held = stage(members.join(buckets, "key"), "near-buckets")
     small = held.where(F.col("size") <= SMALL_BUCKET).select("key", "doc")
     within = small.join(small.withColumnRenamed("doc", "other"), "key").where("doc < other")
-    large = held.where((F.col("size") > SMALL_BUCKET) & (F.col("doc") != F.col("center")))
+    large = held.where(F.col("size") > SMALL_BUCKET)
     pairs = within.select(F.col("doc").alias("a"), F.col("other").alias("b")).unionByName(
-        large.select(F.col("center").alias("a"), F.col("doc").alias("b"))
+        large.where("doc <> center").select(F.col("center").alias("a"), F.col("doc").alias("b"))
     )
-    return pairs.distinct(), large.select("key", "doc", "level")
+    return pairs.distinct(), large.select("key", "band", "doc")
+
+
+def _further_pairs(large: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Pairs of a random member with those in other groups, for each part of a large bucket.
+
+    Another band, ``turn`` places on, divides the buckets, so that members of a part are more alike than the rest.
+    """
+    placed = (
+        large.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+        .withColumn("component", F.coalesce("component", "doc"))
+        .withColumn("part", F.xxhash64("key", F.get("bands", (F.col("band") + turn) % BANDS)))
+        .select("part", "doc", "component")
+    )
+    draw = F.struct(F.xxhash64("part", "doc"), "doc", "component")
+    centers = placed.groupBy("part").agg(F.min(draw).alias("center"), F.min("component").alias("low"), F.max("component").alias("high"))
+    centers = centers.where("low < high").select("part", F.col("center.doc").alias("center"), F.col("center.component").alias("joined"))
+    apart = placed.join(centers, "part").where("component <> joined")
+    return apart.select(F.least("center", "doc").alias("a"), F.greatest("center", "doc").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -114,10 +131,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     Documents are linked when their sets of ``shingle_words``-word shingles have a Jaccard similarity of at least
     ``percent`` percent; ``component_id`` is the smallest ``doc_id`` reachable over links and ``kept`` marks that
-    document. Documents with equal sets are collapsed first, so copies cost nothing further. Buckets of more than
-    SMALL_BUCKET texts are compared with their smallest document, and what is still in different groups is split by
-    the next band and compared again, until each bucket is small or joined: no bucket is capped and none is
-    compared all against all.
+    document. Documents with equal sets are collapsed first, so copies cost nothing further. In a bucket of more than
+    SMALL_BUCKET texts all are compared with the smallest document. What stays in other groups is compared in turns:
+    each turn divides the buckets by another band and takes a random member of each part, until IDLE_TURNS turns find
+    nothing. So no bucket is capped and none is compared all against all; each text meets up to BANDS members in a turn.
 
     Null or blank texts have no shingles and stay alone. A text shorter than a shingle is one shingle. Repeated
     rows return repeated rows. Rows without ``doc_id`` stay alone, with a null component and ``kept`` true.
@@ -128,25 +145,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = stage(
         known.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands")), "near-classes"
     )
-    members = classes.select(F.posexplode("bands").alias("band", "key"), "doc").select(
-        "key", "doc", (F.col("band") + 1).alias("level")
-    )
-    pairs, large = _candidates(members)
+    pairs, large = _candidates(classes.select(F.posexplode("bands").alias("band", "key"), "doc"))
     links = stage(similar_pairs(pairs, docs, shingle_words, percent), "near-links")
     groups = stage(connected_components(links), "near-groups")
-    for level in range(1, BANDS):
-        open_members = _undecided(large, groups)
-        if open_members.isEmpty():
+    large = stage(large.join(classes, "doc"), "near-large")
+    idle = 0 if not large.isEmpty() else IDLE_TURNS
+    for turn in range(1, BANDS):
+        if idle == IDLE_TURNS:
             break
-        members = (
-            open_members.join(classes, "doc")
-            .select("key", "doc", F.posexplode("bands").alias("band", "next"), "level")
-            .where(F.col("band") >= F.col("level"))
-            .select(F.xxhash64("key", "next").alias("key"), "doc", (F.col("band") + 1).alias("level"))
-        )
-        pairs, large = _candidates(members)
-        links = stage(links.unionByName(similar_pairs(pairs, docs, shingle_words, percent)), "near-links")
-        groups = stage(connected_components(links), "near-groups")
+        found = stage(similar_pairs(_further_pairs(large, groups, turn), docs, shingle_words, percent), "near-links")
+        if found.isEmpty():
+            idle += 1
+        else:
+            idle, links = 0, links.unionByName(found)
+            groups = stage(connected_components(links), "near-groups")
     component = F.coalesce("component", "doc", "doc_id")
     return (
         signed.join(classes.select("digest", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left"), "digest", "left")
@@ -155,15 +167,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     )
 
 
-def _undecided(large: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of buckets that still hold several groups."""
-    placed = large.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
-        "component", F.coalesce("component", "doc")
-    )
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return stage(placed.join(mixed.select("key"), "key").select("key", "doc", "level"), "near-open")
-
-
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their two-word shingles."""
     return near_duplicate_groups(read_table(spark, base_dir, "documents"), shingle_words=2)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Pieces of text whose ids a Python worker remembers.
-MEMO_PIECES = 800_000
+MEMO_PIECES = 1_500_000
 
 _IRREGULAR = re.compile(r"\s | \s").search
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")

@@ -33,11 +33,10 @@ def sum_nulls_as_zero(value: Column) -> Column:
 def exact_product(quantity: Column, factor: Column) -> Column:
     """``quantity * factor`` in decimal arithmetic, nulls as 0.
 
-    Sums of these products and their half-up rounding are exact for quantities with up to four and
-    factors with up to eight decimals, so a total that is exactly a half cent is never pushed to the
-    wrong side by binary floating-point error or by summation order.
+    Products keep 15 decimals and totals are rounded last, so a total that is exactly a half cent is never
+    pushed to the wrong side by binary floating-point error or by summation order.
     """
-    return F.coalesce(quantity, F.lit(0.0)).cast("decimal(18,4)") * F.coalesce(factor, F.lit(0.0)).cast("decimal(12,8)")
+    return F.coalesce(quantity, F.lit(0.0)).cast("decimal(24,8)") * F.coalesce(factor, F.lit(0.0)).cast("decimal(18,12)")
 
 
 def round2_exact(total: Column) -> Column:

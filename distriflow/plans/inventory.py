@@ -17,6 +17,7 @@ The plan for a cycle month chains these steps:
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from distriflow.functions.codes import safe_name
 from distriflow.functions.measures import sum_nulls_as_zero
-from distriflow.functions.periods import yyyymm, yyyymm_range, yyyymm_shift
+from distriflow.functions.periods import add_months_to_date, shift_months, yyyymm, yyyymm_range, yyyymm_shift
 from distriflow.operators.latest import newest_upload_rows
 from distriflow.operators.mapping import known_codes, product_dimension, remap_codes
 from distriflow.plans import supply
@@ -32,7 +33,7 @@ from distriflow.session import checkpoint_root, run_folder
 from distriflow.settings import DEFAULT_SETTINGS, RunSettings
 from distriflow.sources import curate
 from distriflow.sources.feeds import Feeds
-from distriflow.sources.sinks import export_csv, read_table, replace_partitions
+from distriflow.sources.sinks import export_csv, read_if_exists, read_table, replace_partitions
 
 SERIES = ["distributor_code", "product_code"]
 ROW_KEY = ["distributor_code", "product_code", "yyyymm"]
@@ -184,8 +185,7 @@ def _projection_fold(window_days: int) -> str:
         f"ELSE {prev}.opening_stock + greatest({prev}.arrivals, 0D) - {prev}.demand END"
     )
     need = f"(({next1} + {next2}) / {window_days}D * days - (({stock}) - {row}.demand))"
-    # Row 0 takes the cycle month's arrivals; a series without a cycle-month row has none (null).
-    first_arrivals = f"{row}.current_arrivals"
+    first_arrivals = f"coalesce({row}.first_arrivals, 0D)"
     arrivals = (
         f"CASE WHEN i = 0 THEN {first_arrivals} "
         f"WHEN i <= size(s) - 3 THEN (CASE WHEN {row}.yyyymm > h THEN {need} ELSE coalesce({row}.firm, 0D) END) "
@@ -218,7 +218,8 @@ def project_stock(
 ) -> DataFrame:
     """Stock rolled forward from the cycle month, with suggested orders beyond the firm horizon.
 
-    Row 0 starts from the counted stock and the cycle month's arrivals. Later rows:
+    Row 0 starts from the counted stock and the cycle month's arrivals, or the month's confirmed arrivals if the series
+    starts later; missing values count 0. Later rows:
     ``stock[t] = stock[t-1] + max(arrivals[t-1], 0) - demand[t-1]`` (null once arrivals are null) and
     ``need[t] = (demand[t+1] + demand[t+2]) / window * days - (stock[t] - demand[t])``. Up to the third
     row from the end, a month past the horizon gets ``need`` as a suggestion and otherwise its firm
@@ -226,13 +227,14 @@ def project_stock(
     """
     cycle = settings.cycle_yyyymm
     future = ledger.where(F.col("yyyymm") >= cycle).select(
-        *ROW_KEY, "demand", F.col("opening_stock").alias("stock")
+        *ROW_KEY, "demand", F.col("opening_stock").alias("stock"), F.col("arrivals").alias("confirmed")
     )
     firm = consolidated.select(*SERIES, F.col("arrival_yyyymm").alias("yyyymm"), F.col("cases").alias("firm"))
     current = month_arrivals.select(*SERIES, F.lit(cycle).alias("yyyymm"), F.col("arrivals").alias("current_arrivals"))
     rows = future.join(firm, ROW_KEY, "left").join(current, ROW_KEY, "left").join(horizon, ROW_KEY, "left")
     rows = series_cover_days(rows, product_codes, cover_targets)
-    month = F.struct("yyyymm", "demand", "firm", "stock", "current_arrivals")
+    first = F.when(F.col("yyyymm") == cycle, F.col("current_arrivals")).otherwise(F.col("confirmed"))
+    month = F.struct("yyyymm", "demand", "firm", "stock", first.alias("first_arrivals"))
     series = rows.groupBy(*SERIES).agg(
         F.sort_array(F.collect_list(month)).alias("s"),
         F.max("horizon").alias("h"),
@@ -345,7 +347,10 @@ class InventoryPlanner:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self._shared(stock_ledger(self.timeline, self.stock, self.product_codes, self.confirmed_arrivals))
+        stored = None
+        if self.settings.output_dir:  # adjustments that earlier cycles stored
+            stored = read_if_exists(self.spark, adjustments_folder(self.spark, self.settings), ADJUSTMENT_SCHEMA)
+        return self._shared(stock_ledger(self.timeline, self.stock, self.product_codes, self.confirmed_arrivals, stored))
 
     @cached_property
     def adjustments(self) -> DataFrame:
@@ -372,9 +377,12 @@ class InventoryPlanner:
         cycle = self.settings.cycle_yyyymm
         history = (
             self.ledger.where(F.col("yyyymm") < cycle)
-            .drop("adjustment")
+            .withColumnRenamed("adjustment", "stored")
             .join(self.adjustments, ROW_KEY, "left")
-            .select(*ROW_KEY, "demand", "opening_stock", "arrivals", "adjustment", F.lit(False).alias("is_suggested"))
+            .select(
+                *ROW_KEY, "demand", "opening_stock", "arrivals", F.coalesce("adjustment", "stored").alias("adjustment"),
+                F.lit(False).alias("is_suggested"),
+            )
         )
         projected = self.projection.select(
             *ROW_KEY, "demand", "opening_stock", "arrivals", F.lit(0.0).alias("adjustment"), "is_suggested"
@@ -479,10 +487,11 @@ def project_stock_floored(
     )
     row = "get(s, i)"
     prev = "get(acc, i - 1)"
-    stock = f"CASE WHEN i = 0 THEN {row}.opening_stock ELSE greatest(0D, {prev}.opening_stock + {prev}.arrivals - {prev}.demand) END"
+    floored = "if({0} < 0D, 0D, {0})"  # greatest() would turn a missing value into 0
+    stock = f"CASE WHEN i = 0 THEN {row}.opening_stock ELSE {floored.format(f'{prev}.opening_stock + {prev}.arrivals - {prev}.demand')} END"
     d1 = "coalesce(get(s, i + 1).demand, 0D)"
     d2 = "coalesce(get(s, i + 2).demand, 0D)"
-    suggestion = f"greatest(0D, ({row}.demand + {d1}) / {w}D * days - (({stock}) - {d2}))"
+    suggestion = floored.format(f"({row}.demand + {d1}) / {w}D * days - (({stock}) - {d2})")
     arrivals = f"CASE WHEN i > 0 AND {row}.is_suggested THEN {suggestion} ELSE {row}.arrivals END"
     step = f"named_struct('yyyymm', {row}.yyyymm, 'demand', {row}.demand, 'opening_stock', {stock}, 'arrivals', {arrivals})"
     fold = f"aggregate(sequence(0, size(s) - 1), CAST(array() AS {_FLOORED_TYPE}), (acc, i) -> concat(acc, array({step})))"
@@ -511,7 +520,7 @@ def demand_risk(plan: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> Da
 def operations_model(plan: DataFrame, shipments: DataFrame, distributor_master: DataFrame, version: str) -> DataFrame:
     """Demand, factory shipments, arrivals, closing stock and stock days per plan row of a version.
 
-    Shipments are mapped from sold-to to distributor; closing stock is the next month's opening stock.
+    Shipments are mapped from sold-to to distributor; closing stock is the next month's opening stock, null if the plan lacks that month.
     """
     customers = distributor_master.select(
         F.col("sold_to_code"), F.upper(F.trim("distributor_code")).alias("distributor_code")
@@ -521,7 +530,9 @@ def operations_model(plan: DataFrame, shipments: DataFrame, distributor_master:
         .groupBy("distributor_code", "product_code", F.col("ship_yyyymm").alias("yyyymm"))
         .agg(F.sum("cases").alias("factory_shipments"))
     )
-    closing = F.lead("opening_stock").over(Window.partitionBy(*SERIES).orderBy("yyyymm"))
+    series = Window.partitionBy(*SERIES).orderBy("yyyymm")
+    follows = F.lead("yyyymm").over(series) == shift_months(F.col("yyyymm"), 1)
+    closing = F.when(follows, F.lead("opening_stock").over(series))
     return (
         plan.join(shipped, ROW_KEY, "left")
         .select(
@@ -637,6 +648,11 @@ def stock_cover_job(spark: SparkSession, base_dir: str, settings: RunSettings =
 ADJUSTMENT_SCHEMA = "distributor_code STRING, product_code STRING, yyyymm INT, adjustment DOUBLE, year INT, period INT"
 
 
+def adjustments_folder(spark: SparkSession, settings: RunSettings) -> str:
+    """The table of adjustments that all jobs of an output folder share."""
+    return os.path.join(run_folder(spark, "stock_adjustment", settings.output_dir), "adjustments")
+
+
 def write_adjustments(adjustments: DataFrame, path: str) -> None:
     """Store adjustments for later cycles, replacing the (year, period, distributor) partitions written."""
     keyed = adjustments.withColumn("year", (F.col("yyyymm") / 100).cast("int")).withColumn(
@@ -647,7 +663,7 @@ def write_adjustments(adjustments: DataFrame, path: str) -> None:
 
 def stock_adjustment_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     planner = _planner(spark, base_dir, settings)
-    path = os.path.join(run_folder(spark, "stock_adjustment", settings.output_dir), "adjustments")
+    path = adjustments_folder(spark, settings)
     write_adjustments(planner.adjustments, path)
     return read_table(spark, path, ADJUSTMENT_SCHEMA).select("distributor_code", "product_code", "yyyymm", "adjustment")
 
@@ -690,13 +706,18 @@ def previous_plan_snapshot(snapshots: DataFrame, settings: RunSettings = DEFAULT
 
 
 def export_plan_per_distributor(spark: SparkSession, plan: DataFrame, path: str) -> DataFrame:
-    """Write the plan as CSV, one folder per distributor, and report the rows read back per distributor."""
-    export_csv(plan.withColumn("folder", safe_name(F.col("distributor_code"))), path, partition_by=["folder"])
+    """Write the plan as CSV, one folder with one file per distributor, and report the rows read back for each.
+
+    Distributors whose names give the same folder share its file. A distributor's plan is at most its products times
+    the plan months, which one task can write.
+    """
+    filed = plan.withColumn("folder", safe_name(F.col("distributor_code"))).repartition("folder")
+    export_csv(filed, path, partition_by=["folder"])
     schema = ", ".join(f"{c} {t}" for c, t in plan.dtypes) + ", folder STRING"
     written = spark.read.schema(schema).option("header", True).csv(path)
-    counts = written.groupBy("folder").agg(F.count(F.lit(1)).alias("row_count"))
+    counts = written.groupBy("distributor_code", "folder").agg(F.count(F.lit(1)).alias("row_count"))
     names = plan.select("distributor_code", safe_name(F.col("distributor_code")).alias("folder")).distinct()
-    return names.join(counts, "folder", "left").select(
+    return names.join(counts, ["distributor_code", "folder"], "left").select(
         "distributor_code", "folder", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
     )
 
@@ -722,7 +743,7 @@ def inventory_plan_job(spark: SparkSession, base_dir: str, settings: RunSettings
         "rule = 'empty_cycle' AND violations > 0"
     ).limit(1).count():
         raise ValueError(f"no forecast was uploaded for cycle {settings.cycle_yyyymm}")
-    write_adjustments(planner.adjustments, os.path.join(root, "adjustments"))
+    write_adjustments(planner.adjustments, adjustments_folder(spark, settings))
     plan = _plan_table(spark, planner, root)
     publish_plan_snapshot(plan, os.path.join(root, "plan_snapshot"), settings)
     export_plan_per_distributor(spark, plan, os.path.join(root, "export"))
@@ -740,7 +761,6 @@ def publish_plan_snapshot_job(spark: SparkSession, base_dir: str, settings: RunS
     plan = _plan_table(spark, planner, root)
     path = os.path.join(root, "plan_snapshot")
     publish_plan_snapshot(plan, path, settings)
-    publish_plan_snapshot(plan, path, settings)
     return read_table(spark, path, SNAPSHOT_SCHEMA).select(*SNAPSHOT_COLUMNS)
 
 
@@ -748,14 +768,12 @@ def previous_plan_snapshot_job(spark: SparkSession, base_dir: str, settings: Run
     """Publish the previous cycle's plan in two versions, then read back the version loaded last."""
     root = run_folder(spark, "previous_plan_snapshot", settings.output_dir)
     path = os.path.join(root, "plan_snapshot")
-    previous_cycle = yyyymm_shift(settings.cycle_yyyymm, -1)
+    earlier = replace(
+        settings, as_of=add_months_to_date(settings.as_of, -1), cycle=yyyymm_shift(settings.cycle_yyyymm, -1)
+    )
+    plan = _plan_table(spark, _planner(spark, base_dir, earlier), root)
     for version in ("1", "2"):
-        earlier = RunSettings(
-            as_of=settings.as_of, cycle=previous_cycle, version=version, output_dir=settings.output_dir
-        )
-        planner = _planner(spark, base_dir, earlier)
-        plan = _plan_table(spark, planner, os.path.join(root, f"v{version}"))
-        publish_plan_snapshot(plan, path, earlier)
+        publish_plan_snapshot(plan, path, replace(earlier, version=version))
     snapshots = read_table(spark, path, SNAPSHOT_SCHEMA)
     return previous_plan_snapshot(snapshots, settings).select(*SNAPSHOT_COLUMNS)
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from distriflow.functions.measures import round2_exact, sum_nulls_as_zero
+from distriflow.functions.measures import exact_product, round2_exact, sum_nulls_as_zero
 from distriflow.functions.periods import month_index, shift_months, yyyymm, yyyymm_range, yyyymm_shift
 from distriflow.operators.mapping import alias_factor, product_alias_dimension, product_factor, remap_codes
 from distriflow.plans.sales import dominant_categories
@@ -47,8 +47,8 @@ def _in_tons(rows: DataFrame, factors: DataFrame, round_rows: bool) -> DataFrame
     joined = rows.join(F.broadcast(factors.withColumnRenamed("code", "product_code")), "product_code")
     tons = F.col("cases") * F.col("tons_per_case")
     if round_rows:
-        exact = F.col("cases").cast("decimal(18,4)") * F.col("tons_per_case").cast("decimal(12,8)")
-        tons = round2_exact(exact)
+        known = F.col("cases").isNotNull() & F.col("tons_per_case").isNotNull()
+        tons = F.when(known, round2_exact(exact_product(F.col("cases"), F.col("tons_per_case"))))
     return joined.withColumn("tons", tons).where(F.col("tons").isNotNull())
 
 
@@ -225,53 +225,58 @@ def scenario_comparison(
 ) -> DataFrame:
     """Selected demand (current view, tons) against the previous cycle, the previous year and the next year.
 
-    ``previous_cycle`` is the prior view; ``previous_year`` and ``next_year`` are the current view of the
-    same month a year earlier or later. Months are aligned and a missing side counts 0.
+    ``previous_cycle`` is the prior view; ``previous_year`` and ``next_year`` are demand of the same month a year
+    earlier (actual sales before the current view begins) or later. A missing side counts 0. Each view is built once:
+    its rows are filed under the month that they are compared with, and one aggregation sets the sides side by side.
     """
-    selected = current_demand_view(monthly, forecast, product_codes, settings).withColumnRenamed("tons", "selected")
-    previous_cycle = prior_demand_view(forecast, product_codes, settings)
     current = current_demand_view(monthly, forecast, product_codes, settings)
-    compared = {
-        "previous_cycle": previous_cycle,
-        "previous_year": current.withColumn("yyyymm", F.col("yyyymm") + 100),
-        "next_year": current.withColumn("yyyymm", F.col("yyyymm") - 100),
-    }
-    parts = []
-    for name, view in compared.items():
-        joined = selected.join(view.withColumnRenamed("tons", "compared"), ROW_KEY, "left")
-        parts.append(
-            joined.select(
-                F.lit(name).alias("comparison"),
-                *ROW_KEY,
-                "selected",
-                F.coalesce("compared", F.lit(0.0)).alias("compared"),
-                (F.col("selected") - F.coalesce("compared", F.lit(0.0))).alias("difference"),
-            )
-        )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    earlier = monthly.withColumn("yyyymm", yyyymm(F.col("year"), F.col("period"))).where(
+        F.col("yyyymm").between(settings.cycle_year * 100 - 99, actuals_window_start(settings) - 1)
+    )
+    history = _tons_view(earlier.select(*ROW_KEY, "cases"), product_codes, current_codes=False)
+    names = ["selected", "previous_cycle", "previous_year", "next_year"]
+
+    def filed(view: DataFrame, months: dict[str, int]) -> DataFrame:
+        rows = F.array(*[F.struct(F.lit(n).alias("side"), (F.col("yyyymm") + shift).alias("month")) for n, shift in months.items()])
+        return view.select("distributor_code", "product_code", "tons", F.inline(rows))
+
+    sides = (
+        filed(current, {"selected": 0, "previous_year": 100, "next_year": -100})
+        .unionByName(filed(history, {"previous_year": 100}))
+        .unionByName(filed(prior_demand_view(forecast, product_codes, settings), {"previous_cycle": 0}))
+        .groupBy("distributor_code", "product_code", F.col("month").alias("yyyymm"))
+        .agg(*[F.sum(F.when(F.col("side") == name, F.col("tons"))).alias(name) for name in names])
+        .where("selected IS NOT NULL")
+    )
+    compared = [F.struct(F.lit(n).alias("comparison"), F.coalesce(n, F.lit(0.0)).alias("compared")) for n in names[1:]]
+    return sides.select(*ROW_KEY, "selected", F.inline(F.array(*compared))).select(
+        "comparison", *ROW_KEY, "selected", "compared", (F.col("selected") - F.col("compared")).alias("difference")
+    )
 
 
 def risk_opportunity_summary(
     monthly: DataFrame, targets: DataFrame, material: DataFrame, distributor_master: DataFrame,
     settings: RunSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Sell-out against brand targets per country, category, brand and month, split into risks and opportunities.
+    """Sell-out against brand targets per country, category, brand and closed month, split into risks and opportunities.
 
     A (distributor, brand, month) below target is a risk of the shortfall; above target, an opportunity
-    of the excess. Values are summed per (country, category, component = brand, class, month).
+    of the excess. Values are summed per (country, category, component = brand, class, month). Targets of an innovation
+    segment are met by the sales of its products. Months from the cycle on have no sales yet and are left out.
     """
-    year = settings.cycle_year
+    closed = (F.col("year") == settings.cycle_year) & (F.col("period") < settings.cycle_period)
+    segments = material.where(F.col("market_segment").contains(settings.segment_marker)).select(
+        "product_code", F.upper("market_segment").alias("brand")
+    ).distinct()
+    sold = monthly.where(closed)
     actual = (
-        monthly.where(F.col("year") == year)
-        .withColumn("brand", F.upper(F.trim("brand")))
+        sold.withColumn("brand", F.upper(F.trim("brand")))
+        .unionByName(sold.drop("brand").join(F.broadcast(segments), "product_code"))
         .groupBy("distributor_code", "brand", yyyymm(F.col("year"), F.col("period")).alias("yyyymm"))
         .agg(sum_nulls_as_zero(F.col("cases")).alias("actual"))
     )
     target = (
-        targets.where(F.col("year") == year)
+        targets.where(closed)
         .groupBy("distributor_code", "brand", yyyymm(F.col("year"), F.col("period")).alias("yyyymm"))
         .agg(sum_nulls_as_zero(F.col("cases")).alias("target"))
     )
@@ -396,8 +401,8 @@ def risk_opportunity_summary_job(spark: SparkSession, base_dir: str, settings: R
 
 
 DELTA_SCHEMA = (
-    "product_code STRING, current_tons DOUBLE, prior_tons DOUBLE, delta DOUBLE, report_period INT, "
-    "distributor_code STRING, yyyymm INT"
+    "product_code STRING, current_tons DOUBLE, prior_tons DOUBLE, delta DOUBLE, distributor_code STRING, yyyymm INT, "
+    "report_period INT"
 )
 
 
@@ -411,7 +416,7 @@ def demand_review_job(spark: SparkSession, base_dir: str, settings: RunSettings
     replace_partitions(
         delta.select("product_code", "current_tons", "prior_tons", "delta", period, "distributor_code", "yyyymm"),
         os.path.join(root, "demand_delta"),
-        ["report_period", "distributor_code", "yyyymm"],
+        ["report_period"],
     )
     replace_partitions(ytd_vs_ytg(current, settings).select("*", period), os.path.join(root, "ytd_vs_ytg"), ["report_period"])
     replace_partitions(

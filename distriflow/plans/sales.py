@@ -185,23 +185,24 @@ ATTAINMENT_COLUMNS = [
 class SalesReport:
     """All measures of the daily report over the feeds of ``base_dir`` as lazy DataFrames."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS):
+    def __init__(
+        self, spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS, since: int | None = None
+    ):
+        """``since`` is the first sales month to read (``yyyymm``); by default all months are read."""
         self.spark = spark
         self.settings = settings
         self.feeds = Feeds(spark, base_dir)
         self.raw_daily = self.feeds["sellout_daily"]
+        if since:
+            self.raw_daily = self.raw_daily.where(F.col("year").between(since // 100, settings.as_of.year))
         self.daily = curate.curate_daily_sellout(self.raw_daily)[0]
+        if since:
+            self.daily = self.daily.where((F.col("year") > since // 100) | (F.col("period") >= since % 100))
         self.material = curate.curate_material_master(self.feeds["material_master"])
         self.labels = sku_labels(self.material, settings)
         self.geography = curate.distributor_geography(self.feeds["distributor_master"])
         self.targets = curate.curate_sales_targets(self.feeds["sales_targets"])[0]
 
-    def _plain(self, df: DataFrame) -> DataFrame:
-        return df.where(~F.col("is_overlay")).drop("is_overlay")
-
-    def _overlay(self, df: DataFrame) -> DataFrame:
-        return df.where(F.col("is_overlay")).drop("is_overlay")
-
     def measures(self, with_targets: bool = True) -> DataFrame:
         """Sales, prior-month-to-date, prior-month and target per grain and label kind, missing as 0.
 
@@ -450,6 +451,16 @@ def _report(spark: SparkSession, base_dir: str, settings: RunSettings) -> SalesR
     return SalesReport(spark, base_dir, settings)
 
 
+def _year_report(spark: SparkSession, base_dir: str, settings: RunSettings) -> SalesReport:
+    """The run year's report, which needs its months and the December before them."""
+    return SalesReport(spark, base_dir, settings, since=(settings.as_of.year - 1) * 100 + 12)
+
+
+def _month_report(spark: SparkSession, base_dir: str, settings: RunSettings) -> SalesReport:
+    """The run month's report, which needs that month and the one before it."""
+    return SalesReport(spark, base_dir, settings, since=yyyymm_shift(settings.as_of.year * 100 + settings.as_of.month, -1))
+
+
 def _grain_measure(df: DataFrame, measure: str, overlay: bool = False) -> DataFrame:
     return df.where(F.col("is_overlay") == overlay).select(*GRAIN, measure)
 
@@ -485,26 +496,26 @@ def segment_overlay_job(spark: SparkSession, base_dir: str, settings: RunSetting
 
 
 def sales_attainment_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return _report(spark, base_dir, settings).attainment()
+    return _year_report(spark, base_dir, settings).attainment()
 
 
 def quarter_year_progress_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return _report(spark, base_dir, settings).progress().select(
+    return _year_report(spark, base_dir, settings).progress().select(
         *GRAIN, "is_overlay", "quarter_target", "qtd_achieved", "q_pct_to_go", "q_remaining_days",
         "year_target", "ytd_achieved", "y_pct_to_go", "y_remaining_days",
     )
 
 
 def sales_report_rollup_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return sales_report_rollup(_report(spark, base_dir, settings).report_month_rows(overlay=False))
+    return sales_report_rollup(_month_report(spark, base_dir, settings).report_month_rows(overlay=False))
 
 
 def sales_report_totals_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return sales_report_totals(_report(spark, base_dir, settings).report_month_rows(overlay=False))
+    return sales_report_totals(_month_report(spark, base_dir, settings).report_month_rows(overlay=False))
 
 
 def segment_report_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return segment_report(_report(spark, base_dir, settings).report_month_rows(overlay=True))
+    return segment_report(_month_report(spark, base_dir, settings).report_month_rows(overlay=True))
 
 
 def upload_log_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -540,7 +551,7 @@ REPORT_SCHEMA = (
 
 def daily_sales_report_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The full report for the run year, exported as one CSV file with a header and read back."""
-    report = _report(spark, base_dir, settings).progress().withColumn("quarter", quarter_label(F.col("yyyymm")))
+    report = _year_report(spark, base_dir, settings).progress().withColumn("quarter", quarter_label(F.col("yyyymm")))
     path = os.path.join(run_folder(spark, "daily_sales_report", settings.output_dir), "report")
     export_csv(report.select(*REPORT_COLUMNS), path, single_file=True)
     return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path)

@@ -64,6 +64,7 @@ _LOCAL_ROOT_KEY = "distriflow.local.checkpoint.root"
 
 
 def run_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
-    """A new folder for one run of ``job``: under ``output_dir`` if given, else under the checkpoint root."""
-    base = output_dir or os.path.join(checkpoint_root(spark), "runs")
-    return os.path.join(base, f"{job}-{uuid.uuid4().hex[:12]}")
+    """Where ``job`` keeps its tables: a lasting folder under ``output_dir``, or one for this run if that isn't given."""
+    if output_dir:
+        return os.path.join(output_dir, job)
+    return os.path.join(checkpoint_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")

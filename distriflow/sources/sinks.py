@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,25 +50,41 @@ def quarantine(bad: DataFrame, path: str, upload: str = "source_file", load_ts:
 
 
 def archive(df: DataFrame, path: str, upload: str, load_ts: str) -> None:
-    """Append ``df`` per load month, skipping uploads the folder already holds."""
+    """Append ``df`` per load month, skipping uploads the folder already holds.
+
+    A file that is sent again under its old name has another load time, so it is another upload.
+    """
     archive_month = F.date_format(F.col(load_ts), "yyyyMM").cast("int")
-    append_new_uploads(df.withColumn("archive_month", archive_month), path, upload, ["archive_month"])
+    append_new_uploads(df.withColumn("archive_month", archive_month), path, [upload, load_ts], ["archive_month"])
 
 
 def append_new_uploads(
-    df: DataFrame, path: str, upload_key: str = "load_ts", partition_by: Sequence[str] = ()
+    df: DataFrame, path: str, upload_key: Sequence[str] = ("load_ts",), partition_by: Sequence[str] = ()
 ) -> None:
-    """Append rows of uploads not yet in the table at ``path``; an upload loaded before is skipped."""
-    existing = _read_if_exists(df.sparkSession, path, df.schema)
+    """Append rows of uploads not yet in the table at ``path``; an upload loaded before is skipped.
+
+    An upload is told by the columns ``upload_key``. Only the partitions that ``df`` has rows for are looked up.
+    """
+    existing = read_if_exists(df.sparkSession, path, df.schema)
     if existing is not None:
-        loaded = existing.select(upload_key).distinct()
-        df = df.join(loaded, [upload_key], "left_anti")
+        loaded = existing.where(in_partitions(df, partition_by)).select(*upload_key).distinct()
+        df = df.join(loaded, list(upload_key), "left_anti")
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def in_partitions(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A filter for the partitions that ``df`` has rows for, as plain values, so that a scan skips all others."""
+    wanted = F.lit(True)
+    if columns:
+        wanted = F.lit(False)
+        for row in df.select(*columns).distinct().toLocalIterator():
+            wanted = wanted | F.expr(" AND ".join(f"{c} <=> {row[c]!r}" if row[c] is not None else f"{c} IS NULL" for c in columns))
+    return wanted
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
     """A written table read back with its declared schema, so partition values keep their types."""
     return spark.read.schema(schema).format(fmt).load(path)
@@ -93,15 +109,15 @@ def create_table_as(df: DataFrame, name: str) -> None:
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False, partition_by: Sequence[str] = ()) -> None:
-    """CSV with a header. ``single_file`` funnels the rows into one task and is meant for small reports."""
-    out = df.coalesce(1) if single_file else df
+    """CSV with a header. ``single_file`` sends the finished rows to one task, which is meant for small reports."""
+    out = df.repartition(1) if single_file else df
     writer = out.write.mode("overwrite").option("header", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
-def _read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
         existing = spark.read.schema(schema).parquet(path)
         existing.limit(1).collect()

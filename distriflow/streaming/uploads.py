@@ -28,7 +28,7 @@ from distriflow.operators.latest import rows_at_group_max
 from distriflow.sources.curate import curate_daily_sellout
 from distriflow.sources.landing import DAILY_SELLOUT_SCHEMA
 from distriflow.sources.schemas import FEED_SCHEMAS
-from distriflow.sources.sinks import archive_uploads, quarantine, replace_partitions
+from distriflow.sources.sinks import archive_uploads, in_partitions, quarantine, replace_partitions
 
 UNIT = ["distributor_code", "year", "period", "load_day"]
 MTD_SCHEMA = (
@@ -67,6 +67,13 @@ class DailyUploadSink:
         self.mtd_dir = mtd_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read by every step below
+        try:
+            self._ingest(batch)
+        finally:
+            batch.unpersist()
+
+    def _ingest(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
         archive_uploads(batch, self.archive_dir)
         curated, bad = curate_daily_sellout(batch)
@@ -74,7 +81,7 @@ class DailyUploadSink:
         incoming = curated.groupBy(*UNIT).agg(F.max(F.struct("load_ts", "source_file")).alias("incoming"))
         table = _existing(spark, self.table_dir, DAILY_SELLOUT_SCHEMA)
         if table is not None:
-            held = table.join(incoming.select(*UNIT), UNIT, "left_semi").groupBy(*UNIT).agg(
+            held = table.where(in_partitions(incoming, ["year", "period"])).join(incoming.select(*UNIT), UNIT, "left_semi").groupBy(*UNIT).agg(
                 F.max(F.struct("load_ts", "source_file")).alias("held")
             )
             incoming = incoming.join(held, UNIT, "left").where(
@@ -90,7 +97,7 @@ class DailyUploadSink:
     def _refresh_month_to_date(self, spark: SparkSession, units: DataFrame) -> None:
         months = units.select("distributor_code", "year", "period").distinct()
         table = spark.read.schema(DAILY_SELLOUT_SCHEMA).parquet(self.table_dir)
-        touched = table.join(months, ["distributor_code", "year", "period"], "left_semi")
+        touched = table.where(in_partitions(months, ["year", "period"])).join(months, ["distributor_code", "year", "period"], "left_semi")
         state = month_to_date_state(touched).select(
             "sku", "yyyymm", "cases_mtd", "last_load_day", "channels", "year", "period", "distributor_code"
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from distriflow.llm.graph import connected_components
 BANDS, ROWS = 24, 4
 #: Buckets up to this size are compared in full, larger ones through one member after the other.
 SMALL_BUCKET = 32
-#: The comparison of large buckets ends after so many turns without a new link.
-IDLE_TURNS = 2
+#: Bands that divide the large buckets in one turn.
+TURN_BANDS = 4
 
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
 _BAND_NUMBERS = np.arange(1, BANDS + 1, dtype=np.uint64)
@@ -111,19 +112,25 @@ def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _further_pairs(large: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     """Pairs of a random member with those in other groups, for each part of a large bucket.
 
-    Another band, ``turn`` places on, divides the buckets, so that members of a part are more alike than the rest.
+    Another band divides the buckets, so that members of a part are more alike than the rest; a turn does so with each
+    of the next TURN_BANDS bands.
     """
-    placed = (
-        large.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-        .withColumn("component", F.coalesce("component", "doc"))
-        .withColumn("part", F.xxhash64("key", F.get("bands", (F.col("band") + turn) % BANDS)))
-        .select("part", "doc", "component")
-    )
-    draw = F.struct(F.xxhash64("part", "doc"), "doc", "component")
-    centers = placed.groupBy("part").agg(F.min(draw).alias("center"), F.min("component").alias("low"), F.max("component").alias("high"))
-    centers = centers.where("low < high").select("part", F.col("center.doc").alias("center"), F.col("center.component").alias("joined"))
-    apart = placed.join(centers, "part").where("component <> joined")
-    return apart.select(F.least("center", "doc").alias("a"), F.greatest("center", "doc").alias("b")).distinct()
+    placed = large.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+    placed = stage(placed.withColumn("component", F.coalesce("component", "doc")), "near-placed")
+    pairs = []
+    for step in range(1 + turn * TURN_BANDS, min(1 + (turn + 1) * TURN_BANDS, BANDS)):
+        part = F.xxhash64("key", F.get("bands", (F.col("band") + step) % BANDS)).alias("part")
+        parts = placed.select(part, "doc", "component")
+        centers = parts.groupBy("part").agg(
+            F.min(F.struct(F.xxhash64("part", "doc"), "doc", "component")).alias("center"),
+            F.min("component").alias("low"), F.max("component").alias("high"),
+        )
+        centers = centers.where("low < high").select(
+            "part", F.col("center.doc").alias("center"), F.col("center.component").alias("joined")
+        )
+        apart = parts.join(centers, "part").where("component <> joined")
+        pairs.append(apart.select(F.least("center", "doc").alias("a"), F.greatest("center", "doc").alias("b")))
+    return reduce(DataFrame.unionByName, pairs).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -133,8 +140,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ``percent`` percent; ``component_id`` is the smallest ``doc_id`` reachable over links and ``kept`` marks that
     document. Documents with equal sets are collapsed first, so copies cost nothing further. In a bucket of more than
     SMALL_BUCKET texts all are compared with the smallest document. What stays in other groups is compared in turns:
-    each turn divides the buckets by another band and takes a random member of each part, until IDLE_TURNS turns find
-    nothing. So no bucket is capped and none is compared all against all; each text meets up to BANDS members in a turn.
+    each turn divides the buckets by TURN_BANDS other bands and takes a random member of each part, until a turn finds no
+    link. So no bucket is capped and none is compared all against all; a text meets at most BANDS * TURN_BANDS members in
+    a turn.
 
     Null or blank texts have no shingles and stay alone. A text shorter than a shingle is one shingle. Repeated
     rows return repeated rows. Rows without ``doc_id`` stay alone, with a null component and ``kept`` true.
@@ -149,16 +157,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     links = stage(similar_pairs(pairs, docs, shingle_words, percent), "near-links")
     groups = stage(connected_components(links), "near-groups")
     large = stage(large.join(classes, "doc"), "near-large")
-    idle = 0 if not large.isEmpty() else IDLE_TURNS
-    for turn in range(1, BANDS):
-        if idle == IDLE_TURNS:
-            break
+    turns = 0 if large.isEmpty() else -(-(BANDS - 1) // TURN_BANDS)
+    for turn in range(turns):
         found = stage(similar_pairs(_further_pairs(large, groups, turn), docs, shingle_words, percent), "near-links")
         if found.isEmpty():
-            idle += 1
-        else:
-            idle, links = 0, links.unionByName(found)
-            groups = stage(connected_components(links), "near-groups")
+            break
+        links = links.unionByName(found)
+        groups = stage(connected_components(links), "near-groups")
     component = F.coalesce("component", "doc", "doc_id")
     return (
         signed.join(classes.select("digest", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left"), "digest", "left")

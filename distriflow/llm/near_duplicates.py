@@ -109,14 +109,13 @@ def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.distinct(), large.select("key", "band", "doc")
 
 
-def _further_pairs(large: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+def _further_pairs(large: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     """Pairs of a random member with those in other groups, for each part of a large bucket.
 
     Another band divides the buckets, so that members of a part are more alike than the rest; a turn does so with each
     of the next TURN_BANDS bands.
     """
-    placed = large.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-    placed = stage(placed.withColumn("component", F.coalesce("component", "doc")), "near-placed")
+    placed = stage(large.join(labels, "doc"), "near-placed")
     pairs = []
     for step in range(1 + turn * TURN_BANDS, min(1 + (turn + 1) * TURN_BANDS, BANDS)):
         part = F.xxhash64("key", F.get("bands", (F.col("band") + step) % BANDS)).alias("part")
@@ -133,6 +132,15 @@ def _further_pairs(large: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     return reduce(DataFrame.unionByName, pairs).distinct()
 
 
+def _joined_labels(labels: DataFrame, found: DataFrame) -> DataFrame:
+    """``labels`` after each group took the smallest label that a link leads to. Equal labels mean connected members."""
+    ends = found.join(labels.select(F.col("doc").alias("a"), F.col("component").alias("left")), "a").join(
+        labels.select(F.col("doc").alias("b"), F.col("component").alias("right")), "b"
+    )
+    lower = ends.groupBy(F.greatest("left", "right").alias("component")).agg(F.min(F.least("left", "right")).alias("low"))
+    return stage(labels.join(lower, "component", "left").select("doc", F.coalesce("low", "component").alias("component")), "near-labels")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -157,12 +165,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     links = stage(similar_pairs(pairs, docs, shingle_words, percent), "near-links")
     groups = stage(connected_components(links), "near-groups")
     large = stage(large.join(classes, "doc"), "near-large")
+    labels = large.select("doc").distinct().join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+    labels = stage(labels.select("doc", F.coalesce("component", "doc").alias("component")), "near-labels")
     turns = 0 if large.isEmpty() else -(-(BANDS - 1) // TURN_BANDS)
     for turn in range(turns):
-        found = stage(similar_pairs(_further_pairs(large, groups, turn), docs, shingle_words, percent), "near-links")
+        found = stage(similar_pairs(_further_pairs(large, labels, turn), docs, shingle_words, percent), "near-links")
         if found.isEmpty():
             break
-        links = links.unionByName(found)
+        links, labels = links.unionByName(found), _joined_labels(labels, found)
+    if turns and turn:
         groups = stage(connected_components(links), "near-groups")
     component = F.coalesce("component", "doc", "doc_id")
     return (

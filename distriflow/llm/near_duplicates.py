@@ -97,7 +97,10 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent
 
 
 def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs to verify from the buckets of ``members`` (``key``, ``band``, ``doc``), and the members of large buckets."""
+    """Pairs to verify from the buckets of ``members`` (``key``, ``band``, ``doc``), and the large buckets of each ``doc``.
+
+    A document is in one bucket of each band, so its list has at most BANDS entries.
+    """
     buckets = members.groupBy("key").agg(F.min("doc").alias("center"), F.count("*").alias("size")).where("size > 1")
     held = stage(members.join(buckets, "key"), "near-buckets")
     small = held.where(F.col("size") <= SMALL_BUCKET).select("key", "doc")
@@ -106,7 +109,7 @@ def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs = within.select(F.col("doc").alias("a"), F.col("other").alias("b")).unionByName(
         large.where("doc <> center").select(F.col("center").alias("a"), F.col("doc").alias("b"))
     )
-    return pairs.distinct(), large.select("key", "band", "doc")
+    return pairs.distinct(), large.groupBy("doc").agg(F.collect_list(F.struct("key", "band")).alias("buckets"))
 
 
 def _further_pairs(large: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
@@ -118,8 +121,10 @@ def _further_pairs(large: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     placed = stage(large.join(labels, "doc"), "near-placed")
     pairs = []
     for step in range(1 + turn * TURN_BANDS, min(1 + (turn + 1) * TURN_BANDS, BANDS)):
-        part = F.xxhash64("key", F.get("bands", (F.col("band") + step) % BANDS)).alias("part")
-        parts = placed.select(part, "doc", "component")
+        divided = F.transform(
+            "buckets", lambda held, by=step: F.xxhash64(held["key"], F.get("bands", (held["band"] + by) % BANDS))
+        )
+        parts = placed.select(F.explode(divided).alias("part"), "doc", "component")
         centers = parts.groupBy("part").agg(
             F.min(F.struct(F.xxhash64("part", "doc"), "doc", "component")).alias("center"),
             F.min("component").alias("low"), F.max("component").alias("high"),
@@ -165,7 +170,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     links = stage(similar_pairs(pairs, docs, shingle_words, percent), "near-links")
     groups = stage(connected_components(links), "near-groups")
     large = stage(large.join(classes, "doc"), "near-large")
-    labels = large.select("doc").distinct().join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+    labels = large.select("doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
     labels = stage(labels.select("doc", F.coalesce("component", "doc").alias("component")), "near-labels")
     turns = 0 if large.isEmpty() else -(-(BANDS - 1) // TURN_BANDS)
     for turn in range(turns):

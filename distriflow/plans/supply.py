@@ -484,6 +484,45 @@ def overdue_shipments(
     )
 
 
+def transit_time_review(confirmations: DataFrame, distributor_master: DataFrame) -> DataFrame:
+    """Measured days from invoice to arrival per bill-to and plant, against the transit days of the master data.
+
+    A shipment line starts on its earliest invoice date and arrives when an upload first reports it as arrived. Lines
+    without either date, or that arrive before they start, count as shipment lines only.
+    """
+    route = ["bill_to_code", "plant"]
+    arrived = F.upper(F.trim("arrived")).isin("Y", "YES")
+    lines = (
+        confirmations.select(
+            numeric_code(F.col("bill_to")).alias("bill_to_code"),
+            plant_number(F.col("plant")).alias("plant"),
+            F.trim("sales_document").alias("sales_document"),
+            "billing_doc",
+            F.trim("material").alias("material"),
+            parse_dmy(F.col("invoice_date")).alias("invoiced_on"),
+            F.when(arrived, F.to_date("load_ts")).alias("arrived_on"),
+        )
+        .where("bill_to_code IS NOT NULL AND plant IS NOT NULL")
+        .groupBy(*route, "sales_document", "billing_doc", "material")
+        .agg(F.datediff(F.min("arrived_on"), F.min("invoiced_on")).alias("days"))
+    )
+    measured = F.when(F.col("days") >= 0, F.col("days"))
+    routes = lines.groupBy(*route).agg(
+        F.count("*").alias("shipment_lines"),
+        F.count(measured).alias("measured_lines"),
+        F.median(measured).alias("median_days"),
+    )
+    planned = (
+        distributor_master.select(F.col("sold_to_code").alias("bill_to_code"), F.explode("lanes").alias("lane"))
+        .groupBy("bill_to_code", F.col("lane.plant").alias("plant"))
+        .agg(F.min("lane.transit_days").alias("planned_days"))
+    )
+    return routes.join(planned, route, "left").select(
+        *route, "shipment_lines", "measured_lines", "median_days", "planned_days",
+        (F.col("median_days") - F.col("planned_days")).alias("deviation_days"),
+    )
+
+
 def sku_products(order_lines: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Planning product of each ordered (material, plant) pair."""
     pairs = order_lines.select("material", "plant").distinct()
@@ -616,3 +655,8 @@ def resolve_distributor_job(spark: SparkSession, base_dir: str, settings: RunSet
 def remap_product_codes_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     feeds = Feeds(spark, base_dir)
     return remap_product_codes(feeds["sellout_monthly"], feeds["product_codes"])
+
+
+def transit_time_review_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    feeds = Feeds(spark, base_dir)
+    return transit_time_review(feeds["shipment_confirmations"], feeds["distributor_master"])

@@ -203,3 +203,23 @@ def test_csv_feed_with_declared_schema(spark):
         handle.write("x\n1\n")
     (row,) = read_feed_csv(spark, folder, "sales_targets", "*TARGETS*.csv").collect()
     assert (row.distributor_code, row.year, row.period, row.cases) == ("D1", 2026, "P3", 1.5)
+
+
+def test_transit_time_is_measured_per_route(spark):
+    line = "bill_to STRING, plant STRING, sales_document STRING, billing_doc LONG, material STRING, invoice_date STRING, arrived STRING, load_ts TIMESTAMP"
+    may = lambda day: datetime(2026, 5, day, 12)
+    rows = [
+        ("7", "10", "a", 1, "m", "03.05.2026", "N", may(5)),
+        ("7", "10", "a ", 1, "m", "01.05.2026", " yes", may(11)),
+        ("7", "10", "a", 1, "m", "01.05.2026", "Y", may(20)),
+        ("7", "10", "b", 2, "m", "01.05.2026", "Y", may(16)),
+        ("7", "10", "c", 3, "m", "09.05.2026", "Y", may(8)),
+        ("7", "10", "d", 4, "m", "no date", "Y", may(8)),
+        ("8", "10", "e", 5, "m", "01.05.2026", None, may(8)),
+        ("x", "10", "f", 6, "m", "01.05.2026", "Y", may(8)),
+    ]
+    confirmations = spark.createDataFrame(rows + rows[:2], line)
+    lanes = "sold_to_code LONG, lanes ARRAY<STRUCT<plant: INT, transit_months: INT, transit_days: INT>>"
+    master = spark.createDataFrame([(7, [(10, 1, None), (10, 1, 9), (10, 1, 30), (11, 1, 2)]), (8, [])], lanes)
+    found = {r.bill_to_code: tuple(r)[1:] for r in supply.transit_time_review(confirmations, master).collect()}
+    assert found == {7: (10, 4, 2, 12.5, 9, 3.5), 8: (10, 1, 0, None, None, None)}

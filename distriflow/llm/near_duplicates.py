@@ -8,7 +8,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distriflow.llm.common import mix, read_table, shingle_set, slices, stage, utf8
@@ -112,6 +112,11 @@ def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.distinct(), large.groupBy("doc").agg(F.collect_list(F.struct("key", "band")).alias("buckets"))
 
 
+def _divided(step: int) -> Column:
+    """The parts of its large ``buckets`` that a document is in, if the band ``step`` places on divides each of them."""
+    return F.transform("buckets", lambda held: F.xxhash64(held["key"], F.get("bands", (held["band"] + step) % BANDS)))
+
+
 def _further_pairs(large: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     """Pairs of a random member with those in other groups, for each part of a large bucket.
 
@@ -121,10 +126,7 @@ def _further_pairs(large: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     placed = stage(large.join(labels, "doc"), "near-placed")
     pairs = []
     for step in range(1 + turn * TURN_BANDS, min(1 + (turn + 1) * TURN_BANDS, BANDS)):
-        divided = F.transform(
-            "buckets", lambda held, by=step: F.xxhash64(held["key"], F.get("bands", (held["band"] + by) % BANDS))
-        )
-        parts = placed.select(F.explode(divided).alias("part"), "doc", "component")
+        parts = placed.select(F.explode(_divided(step)).alias("part"), "doc", "component")
         centers = parts.groupBy("part").agg(
             F.min(F.struct(F.xxhash64("part", "doc"), "doc", "component")).alias("center"),
             F.min("component").alias("low"), F.max("component").alias("high"),

@@ -118,17 +118,18 @@ def _divided(step: int) -> Column:
 
 
 def _further_pairs(large: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a random member with those in other groups, for each part of a large bucket.
+    """Pairs of one member with those in other groups, for each part of a large bucket.
 
     Another band divides the buckets, so that members of a part are more alike than the rest; a turn does so with each
-    of the next TURN_BANDS bands.
+    of the next TURN_BANDS bands. The member is one of a random group, not of the largest, so that small groups get
+    compared with the whole part as well.
     """
     placed = stage(large.join(labels, "doc"), "near-placed")
     pairs = []
     for step in range(1 + turn * TURN_BANDS, min(1 + (turn + 1) * TURN_BANDS, BANDS)):
         parts = placed.select(F.explode(_divided(step)).alias("part"), "doc", "component")
         centers = parts.groupBy("part").agg(
-            F.min(F.struct(F.xxhash64("part", "doc"), "doc", "component")).alias("center"),
+            F.min(F.struct(F.xxhash64("part", "component"), F.xxhash64("part", "doc"), "doc", "component")).alias("center"),
             F.min("component").alias("low"), F.max("component").alias("high"),
         )
         centers = centers.where("low < high").select(
@@ -155,9 +156,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ``percent`` percent; ``component_id`` is the smallest ``doc_id`` reachable over links and ``kept`` marks that
     document. Documents with equal sets are collapsed first, so copies cost nothing further. In a bucket of more than
     SMALL_BUCKET texts all are compared with the smallest document. What stays in other groups is compared in turns:
-    each turn divides the buckets by TURN_BANDS other bands and takes a random member of each part, until a turn finds no
-    link. So no bucket is capped and none is compared all against all; a text meets at most BANDS * TURN_BANDS members in
-    a turn.
+    each turn divides the buckets by TURN_BANDS other bands and takes one member of each part, until every band has
+    divided every bucket. So no bucket is capped and none is compared all against all; a text meets at most
+    BANDS * TURN_BANDS chosen members in a turn.
 
     Null or blank texts have no shingles and stay alone. A text shorter than a shingle is one shingle. Repeated
     rows return repeated rows. Rows without ``doc_id`` stay alone, with a null component and ``kept`` true.
@@ -177,10 +178,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     turns = 0 if large.isEmpty() else -(-(BANDS - 1) // TURN_BANDS)
     for turn in range(turns):
         found = stage(similar_pairs(_further_pairs(large, labels, turn), docs, shingle_words, percent), "near-links")
-        if found.isEmpty():
-            break
         links, labels = links.unionByName(found), _joined_labels(labels, found)
-    if turns and turn:
+    if turns:
         groups = stage(connected_components(links), "near-groups")
     component = F.coalesce("component", "doc", "doc_id")
     return (

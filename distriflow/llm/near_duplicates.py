@@ -20,6 +20,8 @@ BANDS, ROWS = 24, 4
 SMALL_BUCKET = 32
 #: Bands that divide the large buckets in one turn.
 TURN_BANDS = 4
+#: Shingles are counted under this many hashed places to tell rare from frequent ones.
+COUNT_PLACES = 1 << 20
 
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
 _BAND_NUMBERS = np.arange(1, BANDS + 1, dtype=np.uint64)
@@ -149,6 +151,72 @@ def _joined_labels(labels: DataFrame, found: DataFrame) -> DataFrame:
     return stage(labels.join(lower, "component", "left").select("doc", F.coalesce("low", "component").alias("component")), "near-labels")
 
 
+def _shingle_counts(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """In how many of ``texts`` the shingles of each hashed place occur."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_PLACES, np.int64)
+        for part in slices(batches):
+            for text in utf8(part.column(0)):
+                np.add.at(counts, _count_places(shingle_set(text, shingle_words)), 1)
+        places = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts[places])], ["place", "n"])
+
+    found = texts.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_PLACES, np.int64)
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _count_places(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNT_PLACES)).astype(np.int64)
+
+
+def _prefixes(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The rarest shingles of each text, as many as it takes for two similar texts to have one in common.
+
+    Of n shingles, a similar text has at least ``percent`` percent, so it can't lack one more than the rest. This holds
+    for any order that all texts follow; rare shingles first makes the fewest pairs.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, shingle_words))
+
+    def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            columns: list[list[np.ndarray]] = [[] for _ in range(5)]
+            for doc, component, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), utf8(part.column(2))):
+                shingles = shingle_set(text, shingle_words)
+                size = len(shingles)
+                length = min(size, size + percent * size // -100 + 1)
+                rarest = shingles[np.lexsort((shingles, counts.value[_count_places(shingles)]))[:length]]
+                values = (np.full(length, doc), np.full(length, component), np.full(length, size), np.arange(length), rarest.view(np.int64))
+                for column, value in zip(columns, values):
+                    column.append(value)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(column)) for column in columns], ["doc", "component", "size", "place", "shingle"]
+            )
+
+    return texts.select("doc", "component", "text").mapInArrow(prefix, "doc long, component long, size long, place long, shingle long")
+
+
+def _remaining_pairs(labels: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """All pairs of documents of different groups in ``labels`` that can be similar by their rarest shingles and sizes.
+
+    The members of a shingle's largest group are not compared with each other, so a large group costs only its
+    comparisons with the documents outside.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
+    texts = stage(labels.join(texts, "doc").select("doc", "component", "text"), "near-texts")
+    held = stage(_prefixes(texts, shingle_words, percent), "near-prefixes")
+    groups = held.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+    mixed = groups.agg(F.max(F.struct("n", "component")).getField("component").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    held = held.join(mixed.select("shingle", "largest"), "shingle")
+    outside = held.where("component <> largest").select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc", "component", "size", "place")])
+    most_shared = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    enough = (100 + percent) * most_shared >= percent * (F.col("size") + F.col("other_size"))
+    pairs = held.join(outside, "shingle").where((F.col("component") != F.col("other_component")) & enough)
+    return pairs.select(F.least("doc", "other_doc").alias("a"), F.greatest("doc", "other_doc").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -157,8 +225,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     document. Documents with equal sets are collapsed first, so copies cost nothing further. In a bucket of more than
     SMALL_BUCKET texts all are compared with the smallest document. What stays in other groups is compared in turns:
     each turn divides the buckets by TURN_BANDS other bands and takes one member of each part, until every band has
-    divided every bucket. So no bucket is capped and none is compared all against all; a text meets at most
-    BANDS * TURN_BANDS chosen members in a turn.
+    divided every bucket. Texts of large buckets that are in different groups even then are compared wherever their
+    rarest shingles and sizes allow a link, which misses none.
 
     Null or blank texts have no shingles and stay alone. A text shorter than a shingle is one shingle. Repeated
     rows return repeated rows. Rows without ``doc_id`` stay alone, with a null component and ``kept`` true.
@@ -181,6 +249,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         links, labels = links.unionByName(found), _joined_labels(labels, found)
     if turns:
         groups = stage(connected_components(links), "near-groups")
+        labels = large.select("doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+        labels = labels.select("doc", F.coalesce("component", "doc").alias("component"))
+        found = stage(similar_pairs(_remaining_pairs(labels, docs, shingle_words, percent), docs, shingle_words, percent), "near-links")
+        grouped = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = stage(connected_components(grouped.unionByName(found)), "near-groups")
     component = F.coalesce("component", "doc", "doc_id")
     return (
         signed.join(classes.select("digest", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left"), "digest", "left")

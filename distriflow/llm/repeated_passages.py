@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by content-defined chunking with a gear rolling hash."""
+"""Passages that repeat across documents, found by hashes of all runs of words that are just long enough."""
 
 from __future__ import annotations
 
@@ -10,142 +10,111 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from distriflow.llm.common import mix, read_table, slices, stage, strings, utf8
+from distriflow.llm.common import mix, read_table, slices, stage, utf8, word_hashes
 
-#: Mean bytes between two chunk borders.
-CHUNK_BYTES = 40
-#: A border depends on this many bytes before it.
-GEAR_BYTES = 16
 #: Passages of more words than this count as repeated.
 MIN_WORDS = 50
+#: A stretch of text is looked up first by the lowest hash among its runs of this many words.
+SIGN_WORDS = 20
 
-_GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
-_BORDER = np.uint32((1 << 32) // CHUNK_BYTES)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
-_CHUNKS = "doc_id long, chunk int, start int, end int, before int, words int, after int, digest long"
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_WINDOWS = "doc_id long, word int, start int, end int, digest long"
 
 
-def chunk_borders(data: np.ndarray) -> np.ndarray:
-    """Ends of the chunks of ``data``. The gear hash of the last GEAR_BYTES bytes decides, so borders move with the text."""
-    rolled, width = _GEAR[data], 1
-    while width < GEAR_BYTES:  # each step doubles the number of bytes that a hash covers
-        shifted = np.zeros_like(rolled)
-        shifted[width:] = rolled[:-width] << np.uint32(width)
-        rolled = rolled + shifted
-        width *= 2
-    ends = np.flatnonzero(rolled[GEAR_BYTES - 1 :] * np.uint32(0x9E3779B1) < _BORDER) + GEAR_BYTES
-    return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
+def _run_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` values from each place on."""
+    powers = np.cumprod(np.full(len(values), _BASE, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers)])
+    return mix((sums[size:] - sums[:-size]) * np.cumprod(np.full(len(values) - size + 1, _INVERSE, np.uint64)))
 
 
-def document_chunks(docs: DataFrame) -> DataFrame:
-    """All chunks: place in the text (characters), words that end in it and in its neighbours, and digest."""
+def text_windows(text: bytes, min_words: int) -> tuple[np.ndarray, ...] | None:
+    """First and last byte (exclusive), digest and sign of each run of ``min_words`` + 1 words; None if there is none.
 
-    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The digest covers the words and the white space between them. Equal runs have equal signs, and neighbouring runs
+    mostly share theirs.
+    """
+    words = word_hashes(text.split())
+    if len(words) <= min_words:
+        return None
+    space = np.concatenate([[True], _SPACE[np.frombuffer(text, np.uint8)], [True]])
+    starts, ends = np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
+    spaced = words[:-1].copy()
+    for k in np.flatnonzero((starts[1:] - ends[:-1] > 1) | (np.frombuffer(text, np.uint8)[ends[:-1]] != 0x20)).tolist():
+        spaced[k] ^= np.uint64(xxhash.xxh3_64_intdigest(text[ends[k] : starts[k + 1]]))
+    digests = mix(_run_hashes(spaced, min_words) ^ words[min_words:])
+    size = min(SIGN_WORDS, min_words)
+    signs = np.lib.stride_tricks.sliding_window_view(_run_hashes(spaced, size), min_words - size + 1).min(axis=1)
+    return starts[: len(digests)], ends[min_words:], digests.view(np.int64), signs.view(np.int64)
+
+
+def _signs(docs: DataFrame, min_words: int) -> DataFrame:
+    """The distinct signs of every document."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            columns: list[list] = [[] for _ in range(8)]
+            rows = []
             for doc, text in zip(part.column(0).to_pylist(), utf8(part.column(1))):
-                if not text:
+                if found := text_windows(text, min_words):
+                    signs = np.unique(found[3])
+                    rows.append((np.full(len(signs), doc), signs))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["doc_id", "sign"])
+
+    return docs.mapInArrow(sign, "doc_id long, sign long")
+
+
+def _windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """Place (word and characters) and digest of the runs of words whose sign is among the document's ``signs``."""
+
+    def window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            rows = []
+            for doc, text, signs in zip(part.column(0).to_pylist(), utf8(part.column(1)), part.column(2)):
+                if not (found := text_windows(text, min_words)):
                     continue
-                data = np.frombuffer(text, np.uint8)
-                ends = chunk_borders(data)
-                starts = np.concatenate([[0], ends[:-1]])
-                characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-                space = _SPACE[data]
-                word_ends = np.concatenate([[0], np.cumsum(space & ~np.concatenate([[True], space[:-1]]))])
-                words = np.pad(word_ends[ends] - word_ends[starts], 1)
-                places = zip(starts.tolist(), ends.tolist())
-                found = (
-                    np.full(len(ends), -1 if doc is None else doc), np.arange(len(ends)), characters[starts], characters[ends],
-                    words[:-2], words[1:-1], words[2:],
-                    np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in places), np.uint64, len(ends)).view(np.int64),
-                )
-                for column, values in zip(columns, found):
-                    column.append(values)
-            if columns[0]:
-                kinds = (pa.int64(), *[pa.int32()] * 6, pa.int64())
+                starts, ends, digests, own = found
+                at = np.flatnonzero(np.isin(own, signs.values.to_numpy()))
+                characters = np.concatenate([[0], np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)])
+                rows.append((np.full(len(at), doc), at, characters[starts[at]], characters[ends[at]], digests[at]))
+            if rows:
+                kinds = (pa.int64(), *[pa.int32()] * 3, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c), kind) for c, kind in zip(columns, kinds)],
-                    [name.split()[0] for name in _CHUNKS.split(", ")],
+                    [pa.array(np.concatenate(c), kind) for c, kind in zip(zip(*rows), kinds)],
+                    [name.split()[0] for name in _WINDOWS.split(", ")],
                 )
 
-    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return known.mapInArrow(chunk, _CHUNKS)
-
-
-def _extend(runs: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
-    """Runs of chunks extended, character by character, to the whole passage that the partner shares; short ones go."""
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 64):
-            rows = part.select(["doc_id", "start", "end", "partner", "first_doc_id"]).to_pylist()
-            found = []
-            for row, text, other in zip(rows, strings(part.column("text")), strings(part.column("partner_text"))):
-                start, end = shared_passage(text, row["start"], row["end"], other)
-                words = len(text[start:end].encode("utf-8", "surrogatepass").split())
-                if words > min_words:
-                    found.append(row | {"start": start, "end": end, "n_words": words})
-            yield pa.RecordBatch.from_pylist(found, schema)
-
-    schema = pa.schema([
-        ("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("partner", pa.int64()),
-        ("first_doc_id", pa.int64()), ("n_words", pa.int32()),
-    ])
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    joined = runs.join(texts.select(F.col("id").alias("doc_id"), "text"), "doc_id").join(
-        texts.select(F.col("id").alias("partner"), F.col("text").alias("partner_text")), "partner"
-    )
-    return joined.mapInArrow(extend, "doc_id long, start int, end int, partner long, first_doc_id long, n_words int")
-
-
-def shared_passage(text: str, start: int, end: int, other: str) -> tuple[int, int]:
-    """The longest span of ``text`` around ``start:end`` that also stands in ``other``; empty if not even that does."""
-    best, at = (start, start), other.find(text[start:end])
-    while at >= 0:
-        left, right = 0, 0
-        after, after_other = text[end:], other[at + end - start :]
-        while left < min(start, at) and text[start - left - 1] == other[at - left - 1]:
-            left += 1
-        while right < min(len(after), len(after_other)) and after[right] == after_other[right]:
-            right += 1
-        best = max(best, (start - left, end + right), key=lambda span: span[1] - span[0])
-        at = other.find(text[start:end], at + 1)
-    return best
+    return docs.mapInArrow(window, _WINDOWS)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages of more than ``min_words`` words that also stand in another document.
+    """Passages of more than ``min_words`` (at least 1) whole words that also stand in another document.
 
-    Returns ``doc_id``, ``start`` and ``end`` (characters, end exclusive), ``n_words``, ``first_doc_id`` (the smallest
-    ``doc_id`` that holds a part of the passage) and ``duplicate`` (false where the passage is that first copy).
-    Texts are cut into chunks where a rolling hash of the bytes says so; an insertion moves chunks but doesn't change
-    them. Chunks whose digest occurs in several documents are joined into runs. A run that is shorter than a passage,
-    but could belong to one, is extended in the text itself.
+    Returns ``doc_id``, ``start`` and ``end`` (characters, end exclusive), ``n_words``, ``first_doc_id`` and ``duplicate``
+    (false where the passage is the first copy). Each run of ``min_words`` + 1 words belongs to the smallest ``doc_id``
+    that holds all of it; a passage joins neighbouring runs of the same first document. So text shared only in part, such
+    as a common sentence, doesn't count, and without the duplicates one copy of every run remains. Where parts of a text
+    have different first documents, their passages overlap.
 
     Null and empty texts have no passages, nor have rows without ``doc_id``. Rows that repeat a ``doc_id`` count as
     one document. An empty table gives an empty result. Other columns are ignored.
     """
-    chunks = document_chunks(docs)
-    owners = chunks.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    shared = stage(chunks.join(owners, "digest").drop("digest").distinct(), "shared-chunks")
-    partner = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    order = Window.partitionBy("doc_id").orderBy("chunk")
-    runs = stage(
-        shared.withColumn("run", F.col("chunk") - F.row_number().over(order))
-        .groupBy("doc_id", "run")
-        .agg(
-            F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").cast("int").alias("n_words"),
-            F.min(F.struct("chunk", "before")).getField("before").alias("before"),
-            F.max(F.struct("chunk", "after")).getField("after").alias("after"),
-            F.min("low").alias("first_doc_id"), F.max(F.struct("words", partner.alias("partner"))).getField("partner").alias("partner"),
-        )
-        .where(F.col("n_words") + F.col("before") + F.col("after") + 2 > min_words),
-        "chunk-runs",
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    owners = F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id")
+    signs = stage(_signs(texts, min_words), "passage-signs")
+    shared = signs.join(signs.groupBy("sign").agg(*owners).where("first_doc_id < last_doc_id"), "sign")
+    marked = texts.join(shared.groupBy("doc_id").agg(F.collect_set("sign").alias("signs")), "doc_id")
+    windows = stage(_windows(marked, min_words), "passage-windows")
+    copied = windows.join(windows.groupBy("digest").agg(*owners).where("first_doc_id < last_doc_id"), "digest")
+    order = Window.partitionBy("doc_id", "first_doc_id").orderBy("word")
+    return (
+        copied.select("doc_id", "first_doc_id", "word", "start", "end", (F.col("word") - F.dense_rank().over(order)).alias("run"))
+        .groupBy("doc_id", "first_doc_id", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("word") - F.min("word") + min_words + 1).cast("int").alias("n_words"))
+        .select("doc_id", "start", "end", "n_words", "first_doc_id", (F.col("doc_id") != F.col("first_doc_id")).alias("duplicate"))
     )
-    columns = ["doc_id", "start", "end", "n_words", "first_doc_id"]
-    certain = runs.where(F.col("n_words") > min_words + 1).select(*columns)
-    open_runs = runs.where(F.col("n_words") <= min_words + 1)
-    extended = _extend(open_runs.select("doc_id", "start", "end", "partner", "first_doc_id"), docs, min_words)
-    return certain.unionByName(extended.select(*columns)).withColumn("duplicate", F.col("doc_id") != F.col("first_doc_id"))
 
 
 def repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:

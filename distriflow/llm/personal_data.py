@@ -67,15 +67,20 @@ STATES = 1 + 2 * len(KINDS)
 BUCKETS = 4096
 _WORD = re.compile(r"\S+")
 _LINE = re.compile(r"[^\n]+")
-_MARK = re.compile(r"[0-9@]").search
-#: The model reads words with a digit or an @, and so many words on either side in the same line.
+#: Signs of an address in words, as in "name (at) example (dot) com".
+_WRITTEN = r"[(\[{<](?:at|dot)[)\]}>]"
+_MARK = re.compile(rf"[0-9@]|{_WRITTEN}", re.IGNORECASE).search
+_AT = re.compile(r"@|[(\[{<]at[)\]}>]", re.IGNORECASE).search
+#: The model reads words with a digit, an @ or a written-out sign, and so many words on either side in the same line.
 CONTEXT_WORDS = 2
 _CUE = re.compile(r"(call|phone|fax|tel|ring|number|mobile)\W*$", re.IGNORECASE)
 
 
 @lru_cache(maxsize=100_000)
 def word_shape(word: str) -> str:
-    """Letters as a, digits as 0, with longer runs shortened."""
+    """Letters as a, digits as 0, with longer runs shortened; written-out signs are shapes of their own."""
+    if re.fullmatch(_WRITTEN, word, re.IGNORECASE):
+        return f"({word[1:-1].lower()})"
     shape = re.sub(r"[^\W\d_]+", "a", word)
     return re.sub(r"\d+", lambda run: "0" * min(len(run.group()), 5) if len(run.group()) < 12 else "N", shape)
 
@@ -189,7 +194,7 @@ def _trimmed(text: str, kind: int, start: int, end: int) -> tuple[int, int, int]
         end -= 1
     found = text[start:end]
     digits = re.sub("[^0-9]", "", found)
-    right = ("@" in found or "at" in found, 4 <= len(digits) <= 17, 16 <= len(digits) <= 19 and _luhn(digits), 7 <= len(digits) <= 15)
+    right = (bool(_AT(found)), 4 <= len(digits) <= 17, 16 <= len(digits) <= 19 and _luhn(digits), 7 <= len(digits) <= 15)
     return (kind, start, end) if start < end and right[kind] else None
 
 
@@ -201,7 +206,7 @@ def find_personal_data(docs: DataFrame, lines: list[str] | None = None) -> DataF
     """Personal data of every document: a count for each kind, a digest of the base spans, and all spans.
 
     Fixed patterns give the base spans. A model trained on ``lines`` (EXAMPLES, a small labelled table) reads the
-    words around digits and @ signs and adds what the patterns miss; added spans never overlap base spans. Spans are in
+    words around digits, @ signs and written-out signs such as (at), and adds what the patterns miss; added spans never overlap base spans. Spans are in
     characters, end exclusive, in the order of kind and start. Null and empty texts have none. Repeated rows return
     repeated rows, rows without ``doc_id`` are searched like others, an empty table gives an empty result. Other
     columns are ignored.

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from distriflow.llm.common import mix, read_table, slices, utf8, word_hashes
+from distriflow.llm.common import mix, read_table, slices, stage, utf8, word_hashes
 
 #: Consecutive words that count as a copied passage.
 WINDOW_WORDS = 13
@@ -85,10 +85,10 @@ def _rows(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     return np.ascontiguousarray(table).view(f"S{8 * width}").ravel()
 
 
-def search_shard(texts: list[bytes], test: Suffixes, window_words: int) -> list[tuple[int, int, list[str], int, int]]:
-    """Words, copied words, benchmark items, longest match and its place for each text.
+def search_shard(texts: list[bytes], test: Suffixes, window_words: int, before: list[dict] | None = None) -> list[dict]:
+    """Words, spans of copied words, benchmark items, longest match and its place for each text.
 
-    Builds the suffix array of the texts' words, leaving out suffixes whose first words start no benchmark window, and
+    ``before`` has what other parts of the benchmark gave for the same texts; the result covers both. Builds the suffix array of the texts' words, leaving out suffixes whose first words start no benchmark window, and
     finds every benchmark suffix in it by binary search.
     """
     hashed = [word_hashes(words_of(text)) for text in texts]
@@ -99,6 +99,11 @@ def search_shard(texts: list[bytes], test: Suffixes, window_words: int) -> list[
     hit = np.zeros(len(corpus) + 1, np.int64)
     items: list[set[str]] = [set() for _ in texts]
     longest, place = np.zeros(len(texts), np.int64), np.full(len(texts), -1)
+    for doc, known in enumerate(before or []):
+        np.add.at(hit, begins[doc] + np.array(known["hit_starts"], np.int64), 1)
+        np.add.at(hit, begins[doc] + np.array(known["hit_ends"], np.int64), -1)
+        items[doc].update(known["items"])
+        longest[doc], place[doc] = known["longest_match"], known["match_word"]
     if len(test.starts):
         candidates = np.flatnonzero(test.leads[_lead_hashes(corpus, test.lead)] & (corpus != 0))
         suffixes = _rows(corpus, np.minimum(candidates, len(corpus) - window_words), window_words)
@@ -127,18 +132,50 @@ def search_shard(texts: list[bytes], test: Suffixes, window_words: int) -> list[
             np.maximum.at(longest, docs, matched)
             best = matched == longest[docs]
             place[docs[best]] = found[best] - begins[docs[best]]
-    copied = np.concatenate([[0], np.cumsum(np.cumsum(hit[:-1]) > 0)])
-    counts = copied[begins + sizes] - copied[begins]
-    return list(zip(sizes.tolist(), counts.tolist(), items, longest.tolist(), place.tolist()))
-
-
+    edges = np.diff(np.concatenate([[0], np.cumsum(hit[:-1]) > 0, [0]]).astype(np.int8))
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)  # the gaps keep spans of two texts apart
+    first, last = np.searchsorted(starts, begins), np.searchsorted(starts, begins + sizes)
+    return [
+        {
+            "n_words": int(sizes[k]), "hit_starts": (starts[first[k] : last[k]] - begins[k]).tolist(),
+            "hit_ends": (ends[first[k] : last[k]] - begins[k]).tolist(), "items": sorted(items[k]),
+            "longest_match": int(longest[k]), "match_word": int(place[k]),
+        }
+        for k in range(len(texts))
+    ]
+
+
+def benchmark_blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str, bytes]]]:
+    """Names and texts of the items, in blocks of at most ``block_words`` words unless one item has more."""
+    block, size = [], 0
+    for row in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary").alias("text")).toLocalIterator():
+        text = bytes(row.text or b"")
+        words = len(words_of(text))
+        if block and size + words > block_words:
+            yield block
+            block, size = [], 0
+        block.append((row.item_id or "", text))
+        size += words
+    yield block
+
+
+_FOUND = pa.schema([
+    ("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("hit_starts", pa.list_(pa.int64())),
+    ("hit_ends", pa.list_(pa.int64())), ("items", pa.list_(pa.string())), ("longest_match", pa.int64()), ("match_word", pa.int64()),
+])
+_FOUND_SCHEMA = (
+    "doc_id long, text string, n_words long, hit_starts array<long>, hit_ends array<long>, items array<string>, "
+    "longest_match long, match_word long"
+)
 _SCHEMA = (
     "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
     "longest_match long, match_word long"
 )
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, share: int = SHARE) -> DataFrame:
+def benchmark_overlap(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, share: int = SHARE, block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """How much of each document stands in ``benchmark`` (``item_id``, ``text``).
 
     A window is ``window_words`` consecutive words of an item, or a shorter item as a whole. A document word inside any
@@ -148,29 +185,44 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
     Null and blank texts have no words and are clean; such items have no windows. An item without ``item_id`` is
     named by an empty string. Repeated rows return repeated rows, rows without ``doc_id`` are searched like others and
-    an empty table on either side gives no hits. Other columns are ignored. The benchmark is a fixed set of questions:
-    it is sent to all tasks, and one of more than BLOCK_WORDS words is refused.
+    an empty table on either side gives no hits. Other columns are ignored. The benchmark is sent to all tasks in blocks
+    of ``block_words`` words. Each block is searched for in all documents, which carry what earlier blocks found, so
+    that words hit by several blocks count once.
     """
-    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary").alias("text"))
-    size = benchmark.agg(F.sum(F.octet_length(F.col("text").cast("binary")))).first()[0] or 0
-    if size > 8 * BLOCK_WORDS:
-        raise ValueError(f"the benchmark has {size} bytes; search for parts of up to {8 * BLOCK_WORDS} bytes one by one")
-    test = benchmark_suffixes([(row.item_id or "", bytes(row.text or b"")) for row in rows.toLocalIterator()], window_words)
-    shared = docs.sparkSession.sparkContext.broadcast(test)
+    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    blocks = benchmark_blocks(benchmark, block_words)
+    block = next(blocks)
+    for following in blocks:
+        found = stage(_search(found, block, window_words), "benchmark-hits")
+        block = following
+    return _search(found, block, window_words, share)
+
+
+def _search(docs: DataFrame, block: list[tuple[str, bytes]], window_words: int, share: int | None = None) -> DataFrame:
+    """What ``block`` and the blocks before it have in common with ``docs``; with ``share``, the final counts."""
+    shared = docs.sparkSession.sparkContext.broadcast(benchmark_suffixes(block, window_words))
+    searched = "items" in docs.columns
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SHARD_DOCUMENTS):
-            found = [
-                (n, hit, len(items), hashlib.sha256(",".join(sorted(items)).encode()).hexdigest(), hit > 0 and share * hit >= n, longest, at)
-                for n, hit, items, longest, at in search_shard(utf8(part.column(1)), shared.value, window_words)
-            ]
+            before = part.select(_FOUND.names[2:]).to_pylist() if searched else None
+            found = search_shard(utf8(part.column(1)), shared.value, window_words, before)
+            if share is None:
+                columns = [pa.array([row[field.name] for row in found], field.type) for field in list(_FOUND)[2:]]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], _FOUND.names)
+                continue
+            rows = []
+            for row in found:
+                n, hit, items = row["n_words"], sum(row["hit_ends"]) - sum(row["hit_starts"]), row["items"]
+                digest = hashlib.sha256(",".join(items).encode()).hexdigest()
+                rows.append((n, hit, len(items), digest, hit > 0 and share * hit >= n, row["longest_match"], row["match_word"]))
             kinds = (*[pa.int64()] * 3, pa.string(), pa.bool_(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), *[pa.array(c, t) for c, t in zip(zip(*found), kinds)]],
+                [part.column(0), *[pa.array(c, t) for c, t in zip(zip(*rows), kinds)]],
                 [name.split()[0] for name in _SCHEMA.split(", ")],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(search, _SCHEMA)
+    return docs.mapInArrow(search, _FOUND_SCHEMA if share is None else _SCHEMA)
 
 
 def benchmark_overlap_job(spark: SparkSession, base_dir: str) -> DataFrame:

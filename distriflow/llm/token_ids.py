@@ -62,12 +62,14 @@ class TokenIds:
     """Encodes texts with the model of a byte-level tokenizer, remembering the ids of pieces seen before.
 
     The tokenizer never joins text across a single space between two other characters, so a text may be cut there and
-    each distinct piece encoded once. Strings of special tokens in a text are ordinary text.
+    each distinct piece encoded once. Texts that hold one of the tokens added to the vocabulary, such as an end mark, are
+    rare and left to the tokenizer itself, which gives these tokens their own ids.
     """
 
     def __init__(self, path: str) -> None:
         tokenizer = Tokenizer.from_file(path)
-        self.size = tokenizer.get_vocab_size()
+        self.tokenizer, self.size = tokenizer, tokenizer.get_vocab_size()
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.words = _Words(tokenizer.model)
         self.first, self.later = _Pieces(self.words, ""), _Pieces(self.words, " ")
 
@@ -75,6 +77,9 @@ class TokenIds:
         """Ids of each text and END_ID, as little-endian unsigned 32-bit integers."""
         end, encoded = array("I", [END_ID]).tobytes(), []
         for text in texts:
+            if any(token in text for token in self.added):
+                encoded.append(array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + end)
+                continue
             first, *later = _SINGLE_SPACE.split(text) if _IRREGULAR(text) else text.split(" ")
             encoded.append(b"".join((self.first[first], *map(self.later.__getitem__, later), end)))
         if len(self.words) + len(self.first) + len(self.later) > MEMO_PIECES:

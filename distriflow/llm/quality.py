@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from distriflow.llm.common import read_table, slices, utf8
 from distriflow.llm.crf import Chain, fit, forward_backward
 
-#: Most labelled documents that the model is trained on, and most bytes of each: the driver holds no more.
-TRAINING_DOCUMENTS, TRAINING_BYTES = 4_000, 20_000
+#: Most labelled documents that the model is trained on, and most bytes of all their texts: the driver holds no more.
+TRAINING_DOCUMENTS, TRAINING_BYTES = 4_000, 80_000_000
 #: Documents with at least this score are predicted to be good.
 GOOD_SCORE = 0.7
 
@@ -78,12 +78,18 @@ def held_out(doc_id: str = "doc_id"):
 def train_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Chain:
     """Fit the line model to ``labels`` (``doc_id``, ``quality``), each line taking its document's label.
 
-    Uses at most ``documents`` labelled documents, in the order of a hash of their ids, and never those held out.
+    Uses the whole texts of at most ``documents`` labelled documents, in the order of a hash of their ids and up to
+    TRAINING_BYTES in all, and never those held out.
     """
     known = labels.where(F.col("quality").isNotNull() & ~held_out()).select("doc_id", F.col("quality").cast("int").alias("quality"))
     chosen = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    texts = docs.select("doc_id", F.substring(F.col("text").cast("binary"), 1, TRAINING_BYTES).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").collect()
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
+    rows, size = [], 0
+    for row in texts.orderBy(F.xxhash64("doc_id"), "doc_id", "text").toLocalIterator():
+        size += len(row.text or b"")
+        if rows and size > TRAINING_BYTES:
+            break
+        rows.append(row)
     if not rows:
         return Chain(np.zeros((FEATURES, 2)), np.zeros((2, 2)), np.zeros(2))
     indices, _, sizes = line_features([bytes(row.text or b"") for row in rows])

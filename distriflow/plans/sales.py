@@ -36,7 +36,7 @@ from distriflow.operators.mapping import known_codes
 from distriflow.session import run_folder
 from distriflow.settings import DEFAULT_SETTINGS, RunSettings
 from distriflow.sources import curate
-from distriflow.sources.feeds import Feeds
+from distriflow.sources.feeds import Feeds, upload_feed
 from distriflow.sources.sinks import export_csv
 
 GRAIN = ["distributor_code", "yyyymm", "brand", "category", "country", "country_region"]
@@ -427,21 +427,9 @@ def unmapped_codes(raw_daily: DataFrame, material_master: DataFrame, monthly: Da
     )
 
 
-FEED_PATTERNS = (
-    ("MONTHLY_SELLOUT", "actuals"),
-    ("DAILY_SELLOUT", "daily"),
-    ("TARGETS", "target"),
-    ("STOCK", "stock"),
-    ("FORECAST", "forecast"),
-)
-
-
-def classify_uploads(file_names: DataFrame, patterns=FEED_PATTERNS) -> DataFrame:
-    """Feed of each uploaded file name: every pattern is tested and the last match wins."""
-    feed = F.lit(None).cast("string")
-    for pattern, name in patterns:
-        feed = F.when(F.col("source_file").contains(pattern), F.lit(name)).otherwise(feed)
-    return file_names.select("source_file").distinct().select("source_file", feed.alias("feed"))
+def classify_uploads(file_names: DataFrame) -> DataFrame:
+    """Feed of each uploaded file name."""
+    return file_names.select("source_file").distinct().select("source_file", upload_feed(F.col("source_file")).alias("feed"))
 
 
 # Jobs.

@@ -3,7 +3,8 @@
 Each function is a pure transform of the raw feed. Functions for feeds with a period return
 ``(curated, quarantined)``: rows whose unit cannot be parsed are set aside with a reason instead of
 being loaded. A unit is what one upload replaces (for example a distributor's month), so keeping the
-newest upload per unit makes a reload of the same files change nothing.
+newest upload per unit makes a reload of the same files change nothing. With ``newest_only=False`` they keep the
+rows of every upload, for callers that choose uploads themselves.
 """
 
 from __future__ import annotations
@@ -23,6 +24,14 @@ from distriflow.functions.periods import date_yyyymm, parse_period, parse_period
 from distriflow.operators.latest import newest_upload_rows
 
 
+#: What one upload replaces, by feed.
+MONTH_UNIT = ["distributor_code", "year", "period"]
+DAY_UNIT = [*MONTH_UNIT, "load_day"]
+FORECAST_UNIT = ["distributor_code", "cycle_year", "cycle_period", "version"]
+#: Reason for rows that are set aside although their unit is known.
+BAD_TARGET = "bad target period"
+
+
 def _split(df: DataFrame, ok: F.Column, reason: str) -> tuple[DataFrame, DataFrame]:
     flagged = df.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     good = flagged.where("_ok").drop("_ok")
@@ -30,14 +39,14 @@ def _split(df: DataFrame, ok: F.Column, reason: str) -> tuple[DataFrame, DataFra
     return good, bad
 
 
-def curate_monthly_sellout(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def curate_monthly_sellout(raw: DataFrame, newest_only: bool = True) -> tuple[DataFrame, DataFrame]:
     """Monthly sell-out: unit (distributor, year, period)."""
     parsed = raw.withColumn("distributor_code", distributor_key("distributor_code")).withColumn(
         "period_number", parse_period(F.col("period"))
     )
     good, bad = _split(parsed, F.col("period_number").isNotNull(), "bad period")
     good = good.withColumn("period", F.col("period_number")).drop("period_number")
-    kept = newest_upload_rows(good, ["distributor_code", "year", "period"])
+    kept = newest_upload_rows(good, MONTH_UNIT) if newest_only else good
     curated = kept.select(
         "distributor_code",
         "year",
@@ -54,7 +63,7 @@ def curate_monthly_sellout(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return curated, bad.drop("period_number")
 
 
-def curate_daily_sellout(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def curate_daily_sellout(raw: DataFrame, newest_only: bool = True) -> tuple[DataFrame, DataFrame]:
     """Daily month-to-date snapshots: unit (distributor, year, period, load day)."""
     parsed = (
         raw.withColumn("distributor_code", distributor_key("distributor_code"))
@@ -63,7 +72,7 @@ def curate_daily_sellout(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     good, bad = _split(parsed, F.col("period_number").isNotNull(), "bad period")
     good = good.withColumn("period", F.col("period_number")).drop("period_number")
-    kept = newest_upload_rows(good, ["distributor_code", "year", "period", "load_day"])
+    kept = newest_upload_rows(good, DAY_UNIT) if newest_only else good
     curated = kept.select(
         "distributor_code",
         "year",
@@ -82,7 +91,7 @@ def curate_daily_sellout(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return curated, bad.drop("period_number")
 
 
-def curate_forecast(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def curate_forecast(raw: DataFrame, newest_only: bool = True) -> tuple[DataFrame, DataFrame]:
     """Forecast uploads: unit (distributor, cycle year, cycle period, version).
 
     The newest upload of a unit is chosen first; rows of it whose target month does not parse are
@@ -95,8 +104,8 @@ def curate_forecast(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     with_cycle, bad_cycle = _split(parsed, F.col("cycle_number").isNotNull(), "bad cycle period")
     with_cycle = with_cycle.withColumn("cycle_period", F.col("cycle_number")).drop("cycle_number")
-    kept = newest_upload_rows(with_cycle, ["distributor_code", "cycle_year", "cycle_period", "version"])
-    good, bad_target = _split(kept, F.col("target_yyyymm").isNotNull(), "bad target period")
+    kept = newest_upload_rows(with_cycle, FORECAST_UNIT) if newest_only else with_cycle
+    good, bad_target = _split(kept, F.col("target_yyyymm").isNotNull(), BAD_TARGET)
     curated = good.select(
         "distributor_code",
         "cycle_year",
@@ -117,14 +126,14 @@ def curate_forecast(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return curated, bad
 
 
-def curate_stock_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def curate_stock_counts(raw: DataFrame, newest_only: bool = True) -> tuple[DataFrame, DataFrame]:
     """Opening stock counts: unit (distributor, year, period)."""
     parsed = raw.withColumn("distributor_code", distributor_key("distributor_code")).withColumn(
         "period_number", parse_period(F.col("period"))
     )
     good, bad = _split(parsed, F.col("period_number").isNotNull(), "bad period")
     good = good.withColumn("period", F.col("period_number")).drop("period_number")
-    kept = newest_upload_rows(good, ["distributor_code", "year", "period"])
+    kept = newest_upload_rows(good, MONTH_UNIT) if newest_only else good
     curated = kept.select(
         "distributor_code",
         "year",
@@ -139,6 +148,12 @@ def curate_stock_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def curate_sales_targets(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Monthly brand targets: unit (distributor, year, period); cases summed per normalised brand."""
+    kept, bad = target_rows(raw)
+    return sum_targets(kept), bad
+
+
+def target_rows(raw: DataFrame, newest_only: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`curate_sales_targets` before they are summed."""
     parsed = (
         raw.withColumn("distributor_code", distributor_key("distributor_code"))
         .withColumn("brand", F.upper(F.trim("brand")))
@@ -146,11 +161,15 @@ def curate_sales_targets(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     good, bad = _split(parsed, F.col("period_number").isNotNull(), "bad period")
     good = good.withColumn("period", F.col("period_number")).drop("period_number")
-    kept = newest_upload_rows(good, ["distributor_code", "year", "period"])
-    curated = kept.groupBy("distributor_code", "year", "period", "brand").agg(
-        F.sum("cases").alias("cases"), F.max("load_ts").alias("load_ts")
+    kept = newest_upload_rows(good, MONTH_UNIT) if newest_only else good
+    return kept, bad.drop("period_number")
+
+
+def sum_targets(rows: DataFrame) -> DataFrame:
+    """Cases per distributor, month and brand; all rows of a month come from one upload."""
+    return rows.groupBy(*MONTH_UNIT, "brand").agg(
+        F.sum("cases").alias("cases"), F.max("load_ts").alias("load_ts"), F.max("source_file").alias("source_file")
     )
-    return curated, bad.drop("period_number")
 
 
 def curate_confirmations(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from distriflow.sources.schemas import FEED_SCHEMAS
 
@@ -26,6 +27,24 @@ def read_feed_csv(spark: SparkSession, path: str, name: str, file_glob: str | No
     return reader.csv(path)
 
 
+#: Parts of file names that tell the feed of an upload.
+FEED_PATTERNS = (
+    ("MONTHLY_SELLOUT", "actuals"),
+    ("DAILY_SELLOUT", "daily"),
+    ("TARGETS", "target"),
+    ("STOCK", "stock"),
+    ("FORECAST", "forecast"),
+)
+
+
+def upload_feed(source_file: Column) -> Column:
+    """Feed of an uploaded file by its name: every pattern is tested and the last match wins; null if none matches."""
+    feed = F.lit(None).cast("string")
+    for pattern, name in FEED_PATTERNS:
+        feed = F.when(source_file.contains(pattern), F.lit(name)).otherwise(feed)
+    return feed
+
+
 class Feeds:
     """Lazy access to the raw feeds of one base folder. Nothing is read until an action runs."""
 

@@ -31,6 +31,24 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fm
     )
 
 
+def replace_older_units(df: DataFrame, path: str, unit: Sequence[str], schema: str, prune_by: Sequence[str]) -> DataFrame:
+    """Replace the units of ``df`` in a table partitioned by ``unit``, but for those that hold a newer upload.
+
+    ``df`` has one upload (``load_ts``, ``source_file``) per unit. So an upload that arrives late never takes the place of a
+    newer one. Only the partitions with the same ``prune_by`` are looked up. Returns the units replaced.
+    """
+    newest = F.max(F.struct("load_ts", "source_file"))
+    units = df.groupBy(*unit).agg(newest.alias("incoming"))
+    table = read_if_exists(df.sparkSession, path, df.sparkSession.createDataFrame([], schema).schema)
+    if table is not None:
+        held = table.where(in_partitions(units, prune_by)).groupBy(*unit).agg(newest.alias("held"))
+        units = units.join(held, list(unit), "left").where("held IS NULL OR incoming >= held")
+    # Materialised so that the write no longer reads the table whose partitions it replaces.
+    units = units.select(*unit).checkpoint(eager=True)
+    replace_partitions(df.join(units, list(unit), "left_semi"), path, unit)
+    return units
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a whole table, as for masters."""
     df.write.mode("overwrite").format(fmt).save(path)

@@ -18,19 +18,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distriflow.functions.measures import sum_nulls_as_zero
 from distriflow.functions.periods import yyyymm
 from distriflow.operators.latest import rows_at_group_max
-from distriflow.sources.curate import curate_daily_sellout
+from distriflow.sources.curate import DAY_UNIT, curate_daily_sellout
 from distriflow.sources.landing import DAILY_SELLOUT_SCHEMA
 from distriflow.sources.schemas import FEED_SCHEMAS
-from distriflow.sources.sinks import archive_uploads, in_partitions, quarantine, replace_partitions
+from distriflow.sources.sinks import archive_uploads, in_partitions, quarantine, replace_older_units, replace_partitions
 
-UNIT = ["distributor_code", "year", "period", "load_day"]
 MTD_SCHEMA = (
     "sku STRING, yyyymm INT, cases_mtd DOUBLE, last_load_day DATE, channels BIGINT, year INT, period INT, "
     "distributor_code STRING"
@@ -38,15 +36,6 @@ MTD_SCHEMA = (
 MTD_COLUMNS = ["distributor_code", "sku", "yyyymm", "cases_mtd", "last_load_day", "channels"]
 
 
-def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        table = spark.read.schema(schema).parquet(path)
-        table.limit(1).collect()
-    except AnalysisException:
-        return None
-    return table
-
-
 def month_to_date_state(curated: DataFrame) -> DataFrame:
     """Per (distributor, SKU, month): the newest load day's total cases, that day and its channel count."""
     newest = rows_at_group_max(curated, ["distributor_code", "sku", "year", "period"], "load_day")
@@ -78,19 +67,7 @@ class DailyUploadSink:
         archive_uploads(batch, self.archive_dir)
         curated, bad = curate_daily_sellout(batch)
         quarantine(bad, self.quarantine_dir)
-        incoming = curated.groupBy(*UNIT).agg(F.max(F.struct("load_ts", "source_file")).alias("incoming"))
-        table = _existing(spark, self.table_dir, DAILY_SELLOUT_SCHEMA)
-        if table is not None:
-            held = table.where(in_partitions(incoming, ["year", "period"])).join(incoming.select(*UNIT), UNIT, "left_semi").groupBy(*UNIT).agg(
-                F.max(F.struct("load_ts", "source_file")).alias("held")
-            )
-            incoming = incoming.join(held, UNIT, "left").where(
-                F.col("held").isNull() | (F.col("incoming") >= F.col("held"))
-            )
-        # Materialised so the write below no longer reads the table it replaces partitions of.
-        winners = incoming.select(*UNIT).checkpoint(eager=True)
-        rows = curated.join(winners, UNIT, "left_semi")
-        replace_partitions(rows, self.table_dir, UNIT)
+        winners = replace_older_units(curated, self.table_dir, DAY_UNIT, DAILY_SELLOUT_SCHEMA, ["year", "period"])
         if self.mtd_dir:
             self._refresh_month_to_date(spark, winners)
 

@@ -17,7 +17,9 @@ The plan for a cycle month chains these steps:
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -275,11 +277,13 @@ class InventoryPlanner:
     """
 
     def __init__(
-        self, spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS, materialize: bool = False
+        self, spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS, materialize: bool = False,
+        loaded_until: date | None = None,
     ):
+        """``loaded_until`` plans on what was known at the end of that day."""
         self.spark = spark
         self.settings = settings
-        self.feeds = Feeds(spark, base_dir)
+        self.feeds = Feeds(spark, base_dir, loaded_until)
         self.materialize = materialize
         if materialize:
             checkpoint_root(spark)
@@ -373,14 +377,19 @@ class InventoryPlanner:
 
     @cached_property
     def plan_rows(self) -> DataFrame:
-        """History from the ledger and the projection from the cycle on, with cover days."""
+        """History from the ledger and the projection from the cycle on, with cover days.
+
+        Last month's adjustment is this cycle's own; earlier months show what their cycles stored.
+        """
         cycle = self.settings.cycle_yyyymm
+        last_month = F.col("yyyymm") == yyyymm_shift(cycle, -1)
         history = (
             self.ledger.where(F.col("yyyymm") < cycle)
             .withColumnRenamed("adjustment", "stored")
             .join(self.adjustments, ROW_KEY, "left")
             .select(
-                *ROW_KEY, "demand", "opening_stock", "arrivals", F.coalesce("adjustment", "stored").alias("adjustment"),
+                *ROW_KEY, "demand", "opening_stock", "arrivals",
+                F.when(last_month, F.col("adjustment")).otherwise(F.col("stored")).alias("adjustment"),
                 F.lit(False).alias("is_suggested"),
             )
         )
@@ -662,10 +671,12 @@ def write_adjustments(adjustments: DataFrame, path: str) -> None:
 
 
 def stock_adjustment_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Store last month's adjustments for later cycles and read them back."""
     planner = _planner(spark, base_dir, settings)
     path = adjustments_folder(spark, settings)
     write_adjustments(planner.adjustments, path)
-    return read_table(spark, path, ADJUSTMENT_SCHEMA).select("distributor_code", "product_code", "yyyymm", "adjustment")
+    stored = read_table(spark, path, ADJUSTMENT_SCHEMA).where(F.col("yyyymm") == yyyymm_shift(settings.cycle_yyyymm, -1))
+    return stored.select("distributor_code", "product_code", "yyyymm", "adjustment")
 
 
 SNAPSHOT_SCHEMA = (
@@ -778,6 +789,38 @@ def previous_plan_snapshot_job(spark: SparkSession, base_dir: str, settings: Run
     return previous_plan_snapshot(snapshots, settings).select(*SNAPSHOT_COLUMNS)
 
 
+REPLAY_COLUMNS = [
+    "cycle_yyyymm", "cycle_label", *ROW_KEY, "demand", "opening_stock", "arrivals", "adjustment", "is_suggested", "cover_days",
+]
+
+
+def replay_planning_cycles_job(
+    spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS, cycles: Sequence[int] | None = None
+) -> DataFrame:
+    """Plan every cycle of the run year up to the present one, in order, each on what was known in the middle of its month.
+
+    A cycle stores its adjustment of the month before, which later cycles carry, and its plan in the snapshot table. Both
+    replace what an earlier run of the same cycle stored and leave other cycles alone. Returns the plans of ``cycles``.
+    """
+    root = run_folder(spark, "replay_planning_cycles", settings.output_dir)
+    snapshots = os.path.join(root, "plan_snapshot")
+    cycles = list(cycles or yyyymm_range(settings.cycle_year * 100 + 1, settings.cycle_yyyymm))
+    for cycle in cycles:
+        middle = date(cycle // 100, cycle % 100, 15)
+        own = replace(settings, as_of=middle, cycle=cycle, output_dir=root)
+        planner = InventoryPlanner(spark, base_dir, own, materialize=True, loaded_until=middle)
+        write_adjustments(planner.adjustments, adjustments_folder(spark, own))
+        publish_plan_snapshot(planner.plan_rows, snapshots, own)
+    period = F.col("cycle_period")
+    return (
+        read_table(spark, snapshots, SNAPSHOT_SCHEMA)
+        .withColumn("cycle_yyyymm", yyyymm(F.col("cycle_year"), period))
+        .where(F.col("cycle_yyyymm").isin(cycles) & (F.col("version") == settings.version))
+        .withColumn("cycle_label", F.concat(period.cast("string"), F.lit("+"), (12 - period).cast("string")))
+        .select(*REPLAY_COLUMNS)
+    )
+
+
 def densify_months_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     return densify_months(_planner(spark, base_dir, settings).plan_rows, settings)
 

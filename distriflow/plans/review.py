@@ -413,10 +413,10 @@ def demand_review_job(spark: SparkSession, base_dir: str, settings: RunSettings
     period = F.lit(settings.cycle_yyyymm).alias("report_period")
     current = current_demand_view(i.monthly, i.forecast, i.product_codes, settings)
     delta = demand_delta(current, prior_demand_view(i.forecast, i.product_codes, settings))
-    replace_partitions(
-        delta.select("product_code", "current_tons", "prior_tons", "delta", period, "distributor_code", "yyyymm"),
-        os.path.join(root, "demand_delta"),
-        ["report_period"],
+    # The period's folder is replaced as a whole, so that nothing of an earlier run stays.
+    (
+        delta.hint("rebalance", "distributor_code", "yyyymm").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        .partitionBy("distributor_code", "yyyymm").parquet(os.path.join(root, "demand_delta", f"report_period={settings.cycle_yyyymm}"))
     )
     replace_partitions(ytd_vs_ytg(current, settings).select("*", period), os.path.join(root, "ytd_vs_ytg"), ["report_period"])
     replace_partitions(

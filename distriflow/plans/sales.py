@@ -9,12 +9,14 @@ done by giving each SKU one or two labels and aggregating once, instead of scann
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from distriflow.functions.codes import distributor_key
+from distriflow.functions.codes import distributor_key, format_percent, title_case
 from distriflow.functions.measures import (
     clamp_non_negative,
     exact_product,
@@ -33,7 +35,8 @@ from distriflow.functions.periods import (
 )
 from distriflow.operators.latest import rows_at_group_max
 from distriflow.operators.mapping import known_codes
-from distriflow.session import run_folder
+from distriflow.operators.ordering import tree_order
+from distriflow.session import checkpoint_root, run_folder
 from distriflow.settings import DEFAULT_SETTINGS, RunSettings
 from distriflow.sources import curate
 from distriflow.sources.feeds import Feeds, upload_feed
@@ -206,34 +209,34 @@ class SalesReport:
     def measures(self, with_targets: bool = True) -> DataFrame:
         """Sales, prior-month-to-date, prior-month and target per grain and label kind, missing as 0.
 
-        The newest snapshots are computed once: each snapshot row is emitted as its own month's sales
-        and, for closed months, as the following month's prior-month sales. Those rows, the
-        prior-month-to-date rows and the targets are stacked and summed in one aggregation.
+        One pass finds the newest snapshot of each SKU and month, and the newest up to the same day a month ago. A snapshot
+        counts as its own month's sales and, for closed months, as the following month's prior-month sales. Targets are
+        stacked under the volumes and summed with them.
         """
         s = self.settings
         run_month = s.as_of.year * 100 + s.as_of.month
         none = F.lit(None).cast("double")
-        newest = newest_snapshots(self.daily)
-        both = F.array(
-            F.struct(F.col("yyyymm").alias("ym"), F.col("cases_mtd").alias("sales"), none.alias("prior_month")),
-            F.when(
-                F.col("yyyymm") < run_month,
-                F.struct(shift_months(F.col("yyyymm"), 1).alias("ym"), none.alias("sales"), F.col("cases_mtd").alias("prior_month")),
-            ),
+        month = yyyymm(F.col("year"), F.col("period"))
+        by_day = self.daily.where("load_day IS NOT NULL").groupBy("distributor_code", "sku", month.alias("yyyymm"), "load_day").agg(
+            F.sum(F.coalesce("cases_mtd", F.lit(0.0)).cast("decimal(24,8)")).cast("double").alias("cases")
         )
-        snapshot_rows = (
-            newest.select("distributor_code", "sku", F.explode(both).alias("m"))
-            .where(F.col("m").isNotNull())
-            .select(
-                "distributor_code", "sku", F.col("m.ym").alias("yyyymm"), F.col("m.sales").alias("sales"),
-                none.alias("prior_mtd"), F.col("m.prior_month").alias("prior_month"),
-            )
+        same_day = (F.col("yyyymm") == yyyymm_shift(run_month, -1)) & (F.col("load_day") <= F.lit(add_months_to_date(s.as_of, -1)))
+        snapshot = F.struct("load_day", "cases")
+        newest = by_day.groupBy("distributor_code", "sku", "yyyymm").agg(
+            F.max(snapshot).getField("cases").alias("cases"), F.max(F.when(same_day, snapshot)).getField("cases").alias("to_date")
         )
-        prior_mtd_rows = prior_month_to_date_rows(self.daily, s).select(
-            "distributor_code", "sku", "yyyymm", none.alias("sales"), F.col("cases_mtd").alias("prior_mtd"),
-            none.alias("prior_month"),
+
+        def counted(when: F.Column, ym: F.Column, **measure: F.Column) -> F.Column:
+            names = ("sales", "prior_mtd", "prior_month")
+            return F.when(when, F.struct(ym.alias("yyyymm"), *[measure.get(n, none).alias(n) for n in names]))
+
+        cases = F.col("cases")
+        uses = F.array(
+            counted(F.lit(True), F.col("yyyymm"), sales=cases),
+            counted(F.col("yyyymm") < run_month, shift_months(F.col("yyyymm"), 1), prior_month=cases),
+            counted(F.col("to_date").isNotNull(), F.lit(run_month), prior_mtd=F.col("to_date")),
         )
-        rows = snapshot_rows.unionByName(prior_mtd_rows)
+        rows = newest.select("distributor_code", "sku", F.inline(F.array_compact(uses)))
         joined = rows.join(F.broadcast(self.labels), "sku").join(self.geography, "distributor_code")
         volumes = joined.groupBy(*GRAIN, "is_overlay").agg(
             *[
@@ -385,6 +388,49 @@ def segment_report(overlay_rows: DataFrame) -> DataFrame:
     )
 
 
+#: Regions in the order that readers of the report expect.
+REGION_ORDER = ("WEST AFRICA", "NORTH AFRICA")
+PACK_SCHEMA = (
+    "position INT, section STRING, label STRING, target DOUBLE, sales_volume DOUBLE, attainment STRING, balance_to_go DOUBLE"
+)
+
+
+def daily_report_pack(month_rows: DataFrame, overlay_rows: DataFrame, region_order: Sequence[str] = REGION_ORDER) -> DataFrame:
+    """The report of one month in reading order: regions, categories, the detail tree and the innovation segments.
+
+    Regions in ``region_order`` come first, others follow by name, and so do all other names; missing names come last. In
+    the detail every row is followed by its children. ``position`` numbers the whole report, which has a row for each
+    region, country, category and brand, however many sales are behind them.
+    """
+    measures = ["target", "sales_volume", "attainment_pct", "balance_to_go"]
+    totals, tree = sales_report_totals(month_rows), sales_report_rollup(month_rows)
+    levels = [F.col(c) for c in ROLLUP_LEVELS]
+    depth = F.array_position(F.array(*map(F.lit, LEVEL_NAMES)), F.col("report_level")) - 1
+    region, group = F.col("dimension") == "region", F.col("group_value")
+    segments = [F.col(c) for c in ("country", "category", "segment")]
+
+    def section(rows: DataFrame, number: int, name: str, label: F.Column, order: F.Column) -> DataFrame:
+        return rows.select(F.lit(number).alias("number"), F.lit(name).alias("section"), label.alias("label"), order.alias("order"), *measures)
+
+    parts = [
+        section(
+            totals.where("dimension IN ('total', 'region')"), 1, "regions", F.when(region, group).otherwise(F.lit("TOTAL")),
+            tree_order([group], F.when(region, 1).otherwise(0), region_order),
+        ),
+        section(totals.where("dimension = 'category'"), 2, "categories", group, tree_order([group])),
+        section(
+            tree.where("report_level <> 'total'"), 3, "detail",
+            F.element_at(F.array(*levels[:3], title_case(levels[3])), depth.cast("int")), tree_order(levels, depth, region_order),
+        ),
+        section(segment_report(overlay_rows), 4, "innovation", title_case(segments[2]), tree_order(segments)),
+    ]
+    report = reduce(DataFrame.unionByName, parts)
+    return report.select(
+        F.row_number().over(Window.orderBy("number", "order")).alias("position"), "section", "label", "target", "sales_volume",
+        format_percent(F.col("attainment_pct")).alias("attainment"), "balance_to_go",
+    )
+
+
 def upload_log(raw_daily: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Uploads of the report month received from yesterday's cutoff to today's, both inclusive.
 
@@ -537,6 +583,18 @@ REPORT_SCHEMA = (
 )
 
 
+def daily_report_pack_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The run month's report in reading order, written as one CSV file with a header and read back."""
+    checkpoint_root(spark)
+    run_month = settings.as_of.year * 100 + settings.as_of.month
+    # The rows of one month, summed by brand and country, are read by all four sections.
+    rows = _month_report(spark, base_dir, settings).attainment().where(F.col("yyyymm") == run_month).checkpoint(eager=True)
+    report = daily_report_pack(rows.where("NOT is_overlay"), rows.where("is_overlay"))
+    path = os.path.join(run_folder(spark, "daily_report_pack", settings.output_dir), "report")
+    export_csv(report, path, single_file=True, order_by=["position"])
+    return spark.read.schema(PACK_SCHEMA).option("header", True).csv(path)
+
+
 def daily_sales_report_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The full report for the run year, exported as one CSV file with a header and read back."""
     report = _year_report(spark, base_dir, settings).progress().withColumn("quarter", quarter_label(F.col("yyyymm")))

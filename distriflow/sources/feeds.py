@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +46,23 @@ def upload_feed(source_file: Column) -> Column:
     return feed
 
 
+#: Masters are kept in their present state only, so they are read whole whatever day a run stands for.
+MASTERS = ("product_codes", "material_master", "distributor_master")
+
+
 class Feeds:
-    """Lazy access to the raw feeds of one base folder. Nothing is read until an action runs."""
+    """Lazy access to the raw feeds of one base folder. Nothing is read until an action runs.
+
+    With ``loaded_until`` the feeds, but for the masters, are read as they were at the end of that day (UTC).
+    """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, loaded_until: date | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.loaded_until = loaded_until
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.base_dir, name)
+        rows = read_feed(self.spark, self.base_dir, name)
+        if self.loaded_until is None or name in MASTERS:
+            return rows
+        return rows.where(F.col("load_ts") < F.lit(f"{self.loaded_until + timedelta(days=1)} 00:00:00+00:00").cast("timestamp"))

@@ -126,10 +126,18 @@ def create_table_as(df: DataFrame, name: str) -> None:
     df.write.mode("overwrite").saveAsTable(name)
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False, partition_by: Sequence[str] = ()) -> None:
-    """CSV with a header. ``single_file`` sends the finished rows to one task, which is meant for small reports."""
+def export_csv(
+    df: DataFrame, path: str, single_file: bool = False, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()
+) -> None:
+    """CSV with a header. ``single_file`` sends the finished rows to one task, which is meant for small reports.
+
+    ``order_by`` orders the rows of each file.
+    """
     out = df.repartition(1) if single_file else df
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
     writer = out.write.mode("overwrite").option("header", True)
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -37,6 +37,11 @@ def sku_to_product(sku: Column, plant: Column, exempt_plants: Iterable[int]) ->
     return F.when(exempt, sku).otherwise(F.concat(prefix, F.lit("000")))
 
 
+def clean_name(text: Column) -> Column:
+    """Upper-cased, with single spaces between words and none around them."""
+    return F.upper(F.trim(F.regexp_replace(text, r"\s+", " ")))
+
+
 def safe_name(text: Column) -> Column:
     """Each run of characters other than letters and digits becomes ``_``."""
     return F.regexp_replace(text, r"[^A-Za-z0-9]+", "_")

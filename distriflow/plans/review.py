@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from distriflow.functions.measures import exact_product, round2_exact, sum_nulls_as_zero
-from distriflow.functions.periods import month_index, shift_months, yyyymm, yyyymm_range, yyyymm_shift
+from distriflow.functions.periods import from_month_index, month_index, shift_months, yyyymm, yyyymm_range, yyyymm_shift
 from distriflow.operators.mapping import alias_factor, product_alias_dimension, product_factor, remap_codes
 from distriflow.plans.sales import dominant_categories
 from distriflow.session import run_folder
@@ -221,12 +221,14 @@ def forecast_accuracy(
 
 
 def scenario_comparison(
-    monthly: DataFrame, forecast: DataFrame, product_codes: DataFrame, settings: RunSettings = DEFAULT_SETTINGS
+    monthly: DataFrame, forecast: DataFrame, product_codes: DataFrame, settings: RunSettings = DEFAULT_SETTINGS,
+    budget: DataFrame | None = None,
 ) -> DataFrame:
-    """Selected demand (current view, tons) against the previous cycle, the previous year and the next year.
+    """Selected demand (current view, tons) against the previous cycle, the previous year, the next year and, if given, the budget.
 
     ``previous_cycle`` is the prior view; ``previous_year`` and ``next_year`` are demand of the same month a year
-    earlier (actual sales before the current view begins) or later. A missing side counts 0. Each view is built once:
+    earlier (actual sales before the current view begins) or later. A missing side counts 0; months and products that are only
+    in the budget are listed there as well. Each view is built once:
     its rows are filed under the month that they are compared with, and one aggregation sets the sides side by side.
     """
     current = current_demand_view(monthly, forecast, product_codes, settings)
@@ -234,27 +236,82 @@ def scenario_comparison(
         F.col("yyyymm").between(settings.cycle_year * 100 - 99, actuals_window_start(settings) - 1)
     )
     history = _tons_view(earlier.select(*ROW_KEY, "cases"), product_codes, current_codes=False)
-    names = ["selected", "previous_cycle", "previous_year", "next_year"]
+    names = ["selected", "previous_cycle", "previous_year", "next_year"] + ["budget"] * (budget is not None)
 
     def filed(view: DataFrame, months: dict[str, int]) -> DataFrame:
         rows = F.array(*[F.struct(F.lit(n).alias("side"), (F.col("yyyymm") + shift).alias("month")) for n, shift in months.items()])
         return view.select("distributor_code", "product_code", "tons", F.inline(rows))
 
-    sides = (
+    views = (
         filed(current, {"selected": 0, "previous_year": 100, "next_year": -100})
         .unionByName(filed(history, {"previous_year": 100}))
         .unionByName(filed(prior_demand_view(forecast, product_codes, settings), {"previous_cycle": 0}))
-        .groupBy("distributor_code", "product_code", F.col("month").alias("yyyymm"))
-        .agg(*[F.sum(F.when(F.col("side") == name, F.col("tons"))).alias(name) for name in names])
-        .where("selected IS NOT NULL")
     )
-    compared = [F.struct(F.lit(n).alias("comparison"), F.coalesce(n, F.lit(0.0)).alias("compared")) for n in names[1:]]
-    return sides.select(*ROW_KEY, "selected", F.inline(F.array(*compared))).select(
+    if budget is not None:
+        views = views.unionByName(filed(_tons_view(budget, product_codes, current_codes=False), {"budget": 0}))
+    sides = views.groupBy("distributor_code", "product_code", F.col("month").alias("yyyymm")).agg(
+        *[F.sum(F.when(F.col("side") == name, F.col("tons"))).alias(name) for name in names]
+    )
+    listed = F.col("selected").isNotNull()
+    compared = [
+        F.when(listed | F.col(n).isNotNull() if n == "budget" else listed, F.struct(F.lit(n).alias("comparison"), F.coalesce(n, F.lit(0.0)).alias("compared")))
+        for n in names[1:]
+    ]
+    selected = F.coalesce("selected", F.lit(0.0))
+    return sides.select(*ROW_KEY, selected.alias("selected"), F.inline(F.array_compact(F.array(*compared)))).select(
         "comparison", *ROW_KEY, "selected", "compared", (F.col("selected") - F.col("compared")).alias("difference")
     )
 
 
-def risk_opportunity_summary(
+def budget_bridge(
+    monthly: DataFrame, forecast: DataFrame, budget: DataFrame, product_codes: DataFrame, settings: RunSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Why demand differs from budget, in tons per distributor and month: volume, mix, new and dropped products.
+
+    Products with demand but no budget are new, those with a budget but no demand are dropped. Of the others, ``volume`` is
+    what the difference in cases weighs at the budget's average weight of a case, and ``mix`` is the rest: cases moved to
+    heavier or lighter products. The four parts add up to the difference.
+    """
+    demand = current_demand_rows(monthly, forecast, settings).select(*ROW_KEY, F.col("cases").alias("d"), F.lit(0.0).alias("b"))
+    planned = budget.select(*ROW_KEY, F.lit(0.0).alias("d"), F.col("cases").alias("b"))
+    products = demand.unionByName(planned).groupBy(*ROW_KEY).agg(sum_nulls_as_zero(F.col("d")).alias("d"), sum_nulls_as_zero(F.col("b")).alias("b"))
+    factors = F.broadcast(alias_factor(product_codes).withColumnRenamed("code", "product_code"))
+    weighed = products.join(factors, "product_code").withColumn("wd", F.expr("tons_per_case * d")).withColumn("wb", F.expr("tons_per_case * b"))
+    both = (F.col("d") != 0) & (F.col("b") != 0)
+
+    def total(value: str, when: F.Column = F.lit(True)) -> F.Column:
+        return F.sum(F.when(when, F.col(value)).otherwise(F.lit(0.0)))
+
+    sums = weighed.groupBy("distributor_code", "yyyymm").agg(
+        total("wd").alias("demand_tons"), total("wb").alias("budget_tons"),
+        total("wd", F.col("b") == 0).alias("new_products"), (-total("wb", F.col("d") == 0)).alias("dropped_products"),
+        *[total(c, both).alias(f"same_{c}") for c in ("d", "b", "wd", "wb")],
+    )
+    volume = F.when(F.col("same_b") == 0, F.lit(0.0)).otherwise(F.expr("try_divide((same_d - same_b) * same_wb, same_b)"))
+    parts = sums.withColumn("difference", F.expr("demand_tons - budget_tons")).withColumn("volume", volume).withColumn("mix", F.expr("same_wd - same_wb - volume"))
+    tons = ["demand_tons", "budget_tons", "difference", "volume", "mix", "new_products", "dropped_products"]
+    return parts.select("distributor_code", "yyyymm", *[F.round(c, 6).alias(c) for c in tons])
+
+
+def risk_opportunity_summary(risks: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Reported risks and opportunities by country, category, component and class, as they stood in each month.
+
+    A distributor's report holds from its month until the month of its next report, so one who skips a month still counts.
+    ``known_yyyymm`` is the month in which the values stood and ``yyyymm`` the month that they concern; values are cases.
+    """
+    reports = risks.where(F.col("report_yyyymm") <= settings.cycle_yyyymm).select("distributor_code", "report_yyyymm").distinct()
+    following = F.lead("report_yyyymm", 1, yyyymm_shift(settings.cycle_yyyymm, 1)).over(Window.partitionBy("distributor_code").orderBy("report_yyyymm"))
+    months = F.sequence(month_index(F.col("report_yyyymm")), month_index(F.col("following")) - 1)
+    held = reports.withColumn("following", following).select("distributor_code", "report_yyyymm", F.explode(months).alias("month"))
+    held = held.withColumn("known_yyyymm", from_month_index(F.col("month")))
+    return (
+        risks.join(held, ["distributor_code", "report_yyyymm"])
+        .groupBy("known_yyyymm", "country", "category", "component", "entry_class", "yyyymm")
+        .agg(F.sum(F.coalesce("amount", F.lit(0)).cast("bigint")).alias("value"), F.count_distinct("distributor_code").alias("distributors"))
+    )
+
+
+def target_gap_summary(
     monthly: DataFrame, targets: DataFrame, material: DataFrame, distributor_master: DataFrame,
     settings: RunSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -390,14 +447,23 @@ def forecast_accuracy_tons_job(spark: SparkSession, base_dir: str, settings: Run
 
 def scenario_comparison_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     i = _Inputs(spark, base_dir)
-    return scenario_comparison(i.monthly, i.forecast, i.product_codes, settings)
+    return scenario_comparison(i.monthly, i.forecast, i.product_codes, settings, curate.curate_budget(i.feeds["demand_budget"]))
 
 
-def risk_opportunity_summary_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def target_gap_summary_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     i = _Inputs(spark, base_dir)
     targets = curate.curate_sales_targets(i.feeds["sales_targets"])[0]
     material = curate.curate_material_master(i.feeds["material_master"])
-    return risk_opportunity_summary(i.monthly, targets, material, i.feeds["distributor_master"], settings)
+    return target_gap_summary(i.monthly, targets, material, i.feeds["distributor_master"], settings)
+
+
+def risk_opportunity_summary_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return risk_opportunity_summary(curate.curate_risks(Feeds(spark, base_dir)["risk_entries"]), settings)
+
+
+def budget_bridge_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    i = _Inputs(spark, base_dir)
+    return budget_bridge(i.monthly, i.forecast, curate.curate_budget(i.feeds["demand_budget"]), i.product_codes, settings)
 
 
 DELTA_SCHEMA = (

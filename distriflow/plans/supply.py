@@ -7,6 +7,7 @@ falls back to an older, uncancelled version.
 
 from __future__ import annotations
 
+import os
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,16 @@ from distriflow.functions.codes import (
     sku_to_product,
     strip_leading_zeros,
 )
+from distriflow.functions.fiscal import fiscal_calendar
 from distriflow.functions.measures import sum_nulls_as_zero, sum_or_zero
 from distriflow.functions.periods import date_yyyymm, shift_months
 from distriflow.operators.latest import current_records
 from distriflow.operators.mapping import code_map, remap_codes
+from distriflow.session import run_folder
 from distriflow.settings import DEFAULT_SETTINGS, RunSettings
 from distriflow.sources.curate import curate_material_master, supply_lanes
 from distriflow.sources.feeds import Feeds
+from distriflow.sources.sinks import overwrite_table, read_table
 
 EXCLUDED_INVOICE_CATEGORIES = ("O", "P", "U")
 
@@ -323,6 +327,21 @@ def firm_order_horizon(feed: DataFrame, product_codes: DataFrame) -> DataFrame:
     )
 
 
+def fiscal_period_shipments(shipments: DataFrame, product_codes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Invoiced cases of :func:`actual_shipment_report` per distributor, current product and fiscal period.
+
+    Products without a current code are summed under null, so that no cases are lost.
+    """
+    keyed = remap_codes(shipments.select("distributor_code", "product_code", "billed_on", "cases"), product_codes, keep_unmapped=True)
+    period = ["fiscal_year", "fiscal_period", "period_start", "period_end"]
+    return (
+        keyed.join(calendar.withColumnRenamed("day", "billed_on"), "billed_on", "left")
+        .groupBy("distributor_code", "product_code", *period, "period_weeks")
+        .agg(sum_or_zero(F.col("cases")).alias("cases"))
+        .select("distributor_code", "product_code", *period, "cases", (F.col("cases") / F.col("period_weeks")).alias("cases_per_week"))
+    )
+
+
 def factory_shipments(feed_rows: DataFrame) -> DataFrame:
     """Cases leaving the factory per product, plant, customer and shipment month.
 
@@ -660,3 +679,18 @@ def remap_product_codes_job(spark: SparkSession, base_dir: str, settings: RunSet
 def transit_time_review_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     feeds = Feeds(spark, base_dir)
     return transit_time_review(feeds["shipment_confirmations"], feeds["distributor_master"])
+
+
+CALENDAR_SCHEMA = (
+    "day DATE, fiscal_year INT, fiscal_period INT, period_start DATE, period_end DATE, period_weeks DOUBLE"
+)
+
+
+def fiscal_period_shipments_job(spark: SparkSession, base_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Write the fiscal calendar of all years with invoices, one row per day, and sum the invoiced cases by its periods."""
+    feeds = Feeds(spark, base_dir)
+    shipments = actual_shipment_report(feeds["invoice_lines"], feeds["order_headers"], feeds["distributor_master"])
+    first, last = feeds["invoice_lines"].agg(F.min("billed_on"), F.max("billed_on")).first()
+    path = os.path.join(run_folder(spark, "fiscal_period_shipments", settings.output_dir), "fiscal_calendar")
+    overwrite_table(fiscal_calendar(spark, first or settings.as_of, last or settings.as_of), path)
+    return fiscal_period_shipments(shipments, feeds["product_codes"], read_table(spark, path, CALENDAR_SCHEMA))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from distriflow.functions.codes import (
+    clean_name,
     distributor_key,
     numeric_code,
     parse_dmy,
@@ -20,7 +21,7 @@ from distriflow.functions.codes import (
     plant_number,
     sku_to_product,
 )
-from distriflow.functions.periods import date_yyyymm, parse_period, parse_period_label, shift_months
+from distriflow.functions.periods import date_yyyymm, parse_period, parse_period_label, shift_months, yyyymm
 from distriflow.operators.latest import newest_upload_rows
 
 
@@ -172,6 +173,26 @@ def sum_targets(rows: DataFrame) -> DataFrame:
     )
 
 
+def curate_budget(raw: DataFrame) -> DataFrame:
+    """Demand budget: unit (distributor, year), whatever the upload calls its version."""
+    rows = raw.withColumn("distributor_code", distributor_key("distributor_code")).where(F.col("month").between(1, 12))
+    return newest_upload_rows(rows, ["distributor_code", "year"]).select(
+        "distributor_code", F.trim("product_code").alias("product_code"), yyyymm(F.col("year"), F.col("month")).alias("yyyymm"), "cases",
+    )
+
+
+def curate_risks(raw: DataFrame) -> DataFrame:
+    """Reported risks and opportunities: unit (distributor, month of the report). Entries that concern no month are left out."""
+    rows = raw.select(
+        distributor_key("distributor_code").alias("distributor_code"),
+        yyyymm(F.col("report_year"), parse_period(F.col("report_period"))).alias("report_yyyymm"),
+        yyyymm(F.col("target_year"), parse_period(F.col("target_period"))).alias("yyyymm"),
+        *[clean_name(F.col(c)).alias(c) for c in ("country", "category", "component", "entry_class")],
+        "amount", "load_ts", "source_file",
+    ).where("report_yyyymm IS NOT NULL")
+    return newest_upload_rows(rows, ["distributor_code", "report_yyyymm"]).where("yyyymm IS NOT NULL")
+
+
 def curate_confirmations(raw: DataFrame) -> DataFrame:
     """Shipment confirmations with exact repeats removed and typed columns.
 

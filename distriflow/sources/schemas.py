@@ -42,6 +42,15 @@ FEED_SCHEMAS: dict[str, str] = {
         "distributor_code STRING, year INT, period STRING, brand STRING, cases DOUBLE, load_ts TIMESTAMP, "
         "source_file STRING"
     ),
+    "demand_budget": (
+        "distributor_code STRING, year INT, month INT, version STRING, product_code STRING, product_description STRING, "
+        "brand STRING, cases DOUBLE, load_ts TIMESTAMP, source_file STRING"
+    ),
+    "risk_entries": (
+        "distributor_code STRING, report_year INT, report_period STRING, country STRING, component STRING, "
+        "category STRING, entry_class STRING, target_year INT, target_period STRING, amount INT, load_ts TIMESTAMP, "
+        "source_file STRING"
+    ),
     "shipment_confirmations": (
         "sales_document STRING, shipment_period STRING, category STRING, plant_desc STRING, "
         "distributor_name STRING, distributor_code STRING, bill_to STRING, plant STRING, material STRING, "

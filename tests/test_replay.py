@@ -29,7 +29,7 @@ def test_later_data_changes_no_earlier_cycle(spark, tmp_path):
     known += [upload("sellout_monthly", m, datetime(2026, m + 1, 1), 10.0 * m) for m in (1, 2)]
     known += [forecast(cycle, target, 5.0 + target) for cycle in (2, 3) for target in range(cycle, 7)]
     # One arrival in January and February each, so that movements can be explained.
-    arrival = {"bill_to": "1", "plant": "1", "material": "1000001234", "cases": 4.0, "arrived": "Y", "planned_arrival_year": "2026"}
+    arrival = {"bill_to": "1", "plant": "1", "material": "1000001234", "cases": 4.0, "arrived": "Y", "planned_arrival_year": "2026", "invoice_date": "01.01.2026"}
     confirmations = [arrival | {"planned_arrival_period": str(m), "cycle": f"20260{m}", "load_ts": datetime(2026, m, 1), "sales_document": str(m)} for m in (1, 2)]
 
     def plans(rows):

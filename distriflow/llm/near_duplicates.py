@@ -18,8 +18,10 @@ from distriflow.llm.graph import connected_components
 BANDS, ROWS = 24, 4
 #: Buckets up to this size are compared in full, larger ones through one member after the other.
 SMALL_BUCKET = 32
-#: Bands that divide the large buckets in one turn.
+#: Steps of a turn, each with other large buckets divided by other bands.
 TURN_BANDS = 4
+#: Turns go on while they find a link for one in so many documents of large buckets; the exact search finds the rest.
+WORTHWHILE = 100
 #: Shingles are counted under this many hashed places to tell rare from frequent ones.
 COUNT_PLACES = 1 << 20
 
@@ -114,22 +116,26 @@ def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.distinct(), large.groupBy("doc").agg(F.collect_list(F.struct("key", "band")).alias("buckets"))
 
 
-def _divided(step: int) -> Column:
-    """The parts of its large ``buckets`` that a document is in, if the band ``step`` places on divides each of them."""
-    return F.transform("buckets", lambda held: F.xxhash64(held["key"], F.get("bands", (held["band"] + step) % BANDS)))
+def _part(step: int) -> Column:
+    """The one part of a large bucket that a document is in at ``step``.
+
+    Steps go round the bands: a document takes the next of its large buckets, which another band divides into parts.
+    """
+    held = F.array_min(F.transform("buckets", lambda b: F.struct(F.pmod(b["band"] - step, F.lit(BANDS)).alias("ahead"), b["band"].alias("band"), b["key"].alias("key"))))
+    return F.xxhash64(held["key"], F.get("bands", (held["band"] + 1 + step % (BANDS - 1)) % BANDS))
 
 
 def _further_pairs(large: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Pairs of one member with those in other groups, for each part of a large bucket.
+    """Pairs of one member with those in other groups, for parts of the large buckets.
 
-    Another band divides the buckets, so that members of a part are more alike than the rest; a turn does so with each
-    of the next TURN_BANDS bands. The member is one of a random group, not of the largest, so that small groups get
-    compared with the whole part as well.
+    Another band divides the buckets, so that members of a part are more alike than the rest. A turn has TURN_BANDS steps,
+    and a document is in one part in each of them, so however large its buckets are it is compared at most so often. The
+    member is one of a random group, not of the largest, so that small groups get compared with the whole part as well.
     """
     placed = stage(large.join(labels, "doc"), "near-placed")
     pairs = []
-    for step in range(1 + turn * TURN_BANDS, min(1 + (turn + 1) * TURN_BANDS, BANDS)):
-        parts = placed.select(F.explode(_divided(step)).alias("part"), "doc", "component")
+    for step in range(turn * TURN_BANDS, min((turn + 1) * TURN_BANDS, BANDS)):
+        parts = placed.select(_part(step).alias("part"), "doc", "component")
         centers = parts.groupBy("part").agg(
             F.min(F.struct(F.xxhash64("part", "component"), F.xxhash64("part", "doc"), "doc", "component")).alias("center"),
             F.min("component").alias("low"), F.max("component").alias("high"),
@@ -224,8 +230,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ``percent`` percent; ``component_id`` is the smallest ``doc_id`` reachable over links and ``kept`` marks that
     document. Documents with equal sets are collapsed first, so copies cost nothing further. In a bucket of more than
     SMALL_BUCKET texts all are compared with the smallest document. What stays in other groups is compared in turns:
-    each turn divides the buckets by TURN_BANDS other bands and takes one member of each part, until every band has
-    divided every bucket. Texts of large buckets that are in different groups even then are compared wherever their
+    each turn divides the buckets by other bands and takes one member of each part, until a turn finds few links or all
+    bands had theirs. Texts of large buckets that are in different groups even then are compared wherever their
     rarest shingles and sizes allow a link, which misses none.
 
     Null or blank texts have no shingles and stay alone. A text shorter than a shingle is one shingle. Repeated
@@ -243,11 +249,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     large = stage(large.join(classes, "doc"), "near-large")
     labels = large.select("doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
     labels = stage(labels.select("doc", F.coalesce("component", "doc").alias("component")), "near-labels")
-    turns = 0 if large.isEmpty() else -(-(BANDS - 1) // TURN_BANDS)
-    for turn in range(turns):
+    divided = large.count()
+    for turn in range(BANDS // TURN_BANDS if divided else 0):
         found = stage(similar_pairs(_further_pairs(large, labels, turn), docs, shingle_words, percent), "near-links")
         links, labels = links.unionByName(found), _joined_labels(labels, found)
-    if turns:
+        if found.count() * WORTHWHILE < divided:
+            break
+    if divided:
         groups = stage(connected_components(links), "near-groups")
         labels = large.select("doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
         labels = labels.select("doc", F.coalesce("component", "doc").alias("component"))

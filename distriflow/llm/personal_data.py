@@ -17,12 +17,15 @@ from distriflow.llm.common import read_table, slices, strings
 from distriflow.llm.crf import Chain, fit, viterbi
 
 KINDS = ("email", "ip", "card", "phone")
-PATTERNS = (
-    re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    re.compile(r"[0-9]([\x20-]?[0-9])+"),
-    re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
-)
+#: An e-mail address is found by its @ and its host; the name before it is read backwards from there.
+_HOST = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
+_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+#: The other kinds. A match begins where its run of digits does, so no digit in a run is tried twice.
+PATTERNS = {
+    1: re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+"),
+    2: re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
+    3: re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
+}
 
 #: Labelled lines, made up for training. Brackets hold personal data: e email, i address of a machine, c card, p phone.
 EXAMPLES = """
@@ -127,20 +130,32 @@ def _luhn(digits: str) -> bool:
 def _holds(kind: int, found: str) -> bool:
     digits = re.sub("[^0-9]", "", found)
     if kind == 1:
-        return all(int(part) <= 255 for part in found.split("."))
+        parts = [part.lstrip("0") for part in found.split(".")]
+        return all(len(part) < 4 and int(part or 0) <= 255 for part in parts)
     if kind == 2:
         return 16 <= len(digits) <= 19 and _luhn(digits)
-    return kind == 0 or 8 <= len(digits) <= 15
+    return 8 <= len(digits) <= 15
+
+
+def email_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the e-mail addresses, in time linear in the text whatever it consists of."""
+    upto = 0
+    at = text.find("@")
+    while at >= 0:
+        start = at
+        while start > upto and text[start - 1] in _NAME:
+            start -= 1
+        host = _HOST.match(text, at) if start < at else None
+        upto = host.end() if host else at + 1
+        if host:
+            yield start, upto
+        at = text.find("@", upto)
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """Kind, start and end of the matches of the fixed patterns that pass their rule."""
-    return [
-        (kind, m.start(), m.end())
-        for kind, pattern in enumerate(PATTERNS)
-        if kind or "@" in text
-        for m in pattern.finditer(text)
-        if _holds(kind, m.group())
+    return [(0, start, end) for start, end in email_spans(text)] + [
+        (kind, m.start(), m.end()) for kind, pattern in PATTERNS.items() for m in pattern.finditer(text) if _holds(kind, m.group())
     ]
 
 

@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by hashes of all runs of words that are just long enough."""
+"""Passages that repeat across documents: chunks cut by content find the candidates, runs of words confirm them."""
 
 from __future__ import annotations
 
@@ -14,8 +14,8 @@ from distriflow.llm.common import mix, read_table, slices, stage, utf8, word_has
 
 #: Passages of more words than this count as repeated.
 MIN_WORDS = 50
-#: A stretch of text is looked up first by the lowest hash among its runs of this many words.
-SIGN_WORDS = 20
+#: The gear hash covers so many words, and a text is cut where it is lower than so many places before and after.
+GEAR_WORDS, REACH = 4, 3
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 _BASE = 0x9E3779B97F4A7C15
@@ -23,62 +23,88 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _WINDOWS = "doc_id long, word int, start int, end int, digest long"
 
 
-def _run_hashes(values: np.ndarray, size: int) -> np.ndarray:
-    """Hash of the ``size`` values from each place on."""
-    powers = np.cumprod(np.full(len(values), _BASE, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers)])
-    return mix((sums[size:] - sums[:-size]) * np.cumprod(np.full(len(values) - size + 1, _INVERSE, np.uint64)))
+class Words:
+    """The words of a text with the white space after them, their chunks, and hashes of any run of them.
 
-
-def text_windows(text: bytes, min_words: int) -> tuple[np.ndarray, ...] | None:
-    """First and last byte (exclusive), digest and sign of each run of ``min_words`` + 1 words; None if there is none.
-
-    The digest covers the words and the white space between them. Equal runs have equal signs, and neighbouring runs
-    mostly share theirs.
+    A rolling gear hash of the last words, doubled with each word that enters, cuts the text at its local minima. So a cut
+    depends on the words around it only, and an insertion shifts no cut further on.
     """
+
+    def __init__(self, text: bytes, words: np.ndarray):
+        space = np.concatenate([[True], _SPACE[np.frombuffer(text, np.uint8)], [True]])
+        self.starts, self.ends = np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
+        spaced = words[:-1].copy()
+        for k in np.flatnonzero((self.starts[1:] - self.ends[:-1] > 1) | (np.frombuffer(text, np.uint8)[self.ends[:-1]] != 0x20)).tolist():
+            spaced[k] ^= np.uint64(xxhash.xxh3_64_intdigest(text[self.ends[k] : self.starts[k + 1]]))
+        self.words = words
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spaced * np.cumprod(np.full(len(spaced), _BASE, np.uint64)))])
+        self._back = np.cumprod(np.full(len(spaced) + 1, _INVERSE, np.uint64))
+        gear, width = spaced, 1
+        while width < GEAR_WORDS:
+            gear = gear[width:] + (gear[:-width] << np.uint64(width))
+            width *= 2
+        around = np.lib.stride_tricks.sliding_window_view(gear, 2 * REACH + 1) if len(gear) > 2 * REACH else np.zeros((0, 1), np.uint64)
+        #: A chunk reaches from one cut to the next.
+        self.cuts = np.flatnonzero(around.min(axis=1) == around[:, min(REACH, around.shape[1] - 1)]) + GEAR_WORDS + REACH
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the words from ``start`` up to ``end``, with the white space after each."""
+        return mix((self._sums[end] - self._sums[start]) * self._back[start])
+
+    def chunks(self) -> np.ndarray:
+        return self.hashes(self.cuts[:-1], self.cuts[1:]).view(np.int64)
+
+    def windows(self, min_words: int) -> np.ndarray:
+        """Digest of every run of ``min_words`` + 1 words and the white space between them."""
+        start = np.arange(len(self.words) - min_words)
+        return mix(self.hashes(start, start + min_words) ^ self.words[min_words:]).view(np.int64)
+
+    def chunks_within(self, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """First and last (exclusive) chunk of each of these runs whose cuts depend on nothing outside the run."""
+        start = np.arange(len(self.words) - min_words)
+        first = np.searchsorted(self.cuts, start + GEAR_WORDS + REACH)
+        return first, np.maximum(first, np.searchsorted(self.cuts, start + min_words - REACH, "right") - 1)
+
+
+def read_words(text: bytes, min_words: int) -> Words | None:
+    """The words of ``text``, or None if there are not more than ``min_words``."""
     words = word_hashes(text.split())
-    if len(words) <= min_words:
-        return None
-    space = np.concatenate([[True], _SPACE[np.frombuffer(text, np.uint8)], [True]])
-    starts, ends = np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
-    spaced = words[:-1].copy()
-    for k in np.flatnonzero((starts[1:] - ends[:-1] > 1) | (np.frombuffer(text, np.uint8)[ends[:-1]] != 0x20)).tolist():
-        spaced[k] ^= np.uint64(xxhash.xxh3_64_intdigest(text[ends[k] : starts[k + 1]]))
-    digests = mix(_run_hashes(spaced, min_words) ^ words[min_words:])
-    size = min(SIGN_WORDS, min_words)
-    signs = np.lib.stride_tricks.sliding_window_view(_run_hashes(spaced, size), min_words - size + 1).min(axis=1)
-    return starts[: len(digests)], ends[min_words:], digests.view(np.int64), signs.view(np.int64)
-
-
-def _signs(docs: DataFrame, min_words: int) -> DataFrame:
-    """The distinct signs of every document."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return Words(text, words) if len(words) > min_words else None
+
+
+def _chunks(docs: DataFrame, min_words: int) -> DataFrame:
+    """The distinct chunk digests of every document, and a null for one with a run too short on cuts to hold a chunk."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            rows = []
+            ids, digests = [], []
             for doc, text in zip(part.column(0).to_pylist(), utf8(part.column(1))):
-                if found := text_windows(text, min_words):
-                    signs = np.unique(found[3])
-                    rows.append((np.full(len(signs), doc), signs))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["doc_id", "sign"])
+                if found := read_words(text, min_words):
+                    first, last = found.chunks_within(min_words)
+                    own = [pa.array(np.unique(found.chunks()))] + [pa.nulls(1, pa.int64())] * bool((first == last).any())
+                    digests += own
+                    ids.append(np.full(sum(map(len, own)), doc))
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.concat_arrays(digests)], ["doc_id", "chunk"])
 
-    return docs.mapInArrow(sign, "doc_id long, sign long")
+    return docs.mapInArrow(cut, "doc_id long, chunk long")
 
 
 def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """Place (word and characters) and digest of the runs of words whose sign is among the document's ``signs``."""
+    """Place (word and characters) and digest of the runs of words in which every chunk is among the document's ``chunks``."""
 
     def window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             rows = []
-            for doc, text, signs in zip(part.column(0).to_pylist(), utf8(part.column(1)), part.column(2)):
-                if not (found := text_windows(text, min_words)):
+            for doc, text, shared in zip(part.column(0).to_pylist(), utf8(part.column(1)), part.column(2)):
+                if not (found := read_words(text, min_words)):
                     continue
-                starts, ends, digests, own = found
-                at = np.flatnonzero(np.isin(own, signs.values.to_numpy()))
+                alone = np.concatenate([[0], np.cumsum(~np.isin(found.chunks(), shared.values.to_numpy()))])
+                first, last = found.chunks_within(min_words)
+                at = np.flatnonzero(alone[np.minimum(last, len(alone) - 1)] == alone[np.minimum(first, len(alone) - 1)])
                 characters = np.concatenate([[0], np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)])
-                rows.append((np.full(len(at), doc), at, characters[starts[at]], characters[ends[at]], digests[at]))
+                places = characters[found.starts[at]], characters[found.ends[at + min_words]]
+                rows.append((np.full(len(at), doc), at, *places, found.windows(min_words)[at]))
             if rows:
                 kinds = (pa.int64(), *[pa.int32()] * 3, pa.int64())
                 yield pa.RecordBatch.from_arrays(
@@ -92,6 +118,9 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of more than ``min_words`` (at least 1) whole words that also stand in another document.
 
+    Texts are cut into chunks by their content. Runs of words whose chunks all stand in other documents too are compared in
+    full, and so are the rare runs without a chunk, so that none is missed.
+
     Returns ``doc_id``, ``start`` and ``end`` (characters, end exclusive), ``n_words``, ``first_doc_id`` and ``duplicate``
     (false where the passage is the first copy). Each run of ``min_words`` + 1 words belongs to the smallest ``doc_id``
     that holds all of it; a passage joins neighbouring runs of the same first document. So text shared only in part, such
@@ -103,9 +132,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     owners = F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id")
-    signs = stage(_signs(texts, min_words), "passage-signs")
-    shared = signs.join(signs.groupBy("sign").agg(*owners).where("first_doc_id < last_doc_id"), "sign")
-    marked = texts.join(shared.groupBy("doc_id").agg(F.collect_set("sign").alias("signs")), "doc_id")
+    chunks = stage(_chunks(texts, min_words), "passage-chunks")
+    repeated = chunks.where("chunk IS NOT NULL").groupBy("chunk").agg(*owners).where("first_doc_id < last_doc_id")
+    shared = chunks.join(repeated, "chunk", "left_semi").select("doc_id", "chunk").unionByName(chunks.where("chunk IS NULL"))
+    marked = texts.join(shared.groupBy("doc_id").agg(F.collect_set("chunk").alias("chunks")), "doc_id")
     windows = stage(_windows(marked, min_words), "passage-windows")
     copied = windows.join(windows.groupBy("digest").agg(*owners).where("first_doc_id < last_doc_id"), "digest")
     order = Window.partitionBy("doc_id", "first_doc_id").orderBy("word")

@@ -109,16 +109,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str, fmt: st
 
 
 def register_table(
-    spark: SparkSession, name: str, path: str, schema: StructType | str, partition_by: Sequence[str] = (),
-    fmt: str = "parquet",
+    spark: SparkSession, name: str, path: str, schema: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
 ) -> DataFrame:
-    """Declare an external table over ``path`` in the session catalog and discover its partitions."""
-    if isinstance(schema, str):
-        schema = spark.createDataFrame([], schema).schema
-    spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
+    """Declare an external table over the files in ``path`` in the session catalog and find all its partitions."""
+    partitions = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({schema}) USING {fmt} {partitions} LOCATION '{location}'")
     if partition_by:
-        spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+        spark.catalog.recoverPartitions(f"`{name}`")
+    return spark.table(f"`{name}`")
 
 
 def create_table_as(df: DataFrame, name: str) -> None:

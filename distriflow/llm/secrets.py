@@ -16,6 +16,8 @@ MIXED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-
 KINDS = ["assign", "access", "hex", "mixed"]
 #: A value that more owners than this hold is a copied example.
 MAX_OWNERS = 2
+#: A value in more documents than this is a copied example as well, even if one owner holds them all.
+MAX_DOCUMENTS = 10
 
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
@@ -49,13 +51,13 @@ def _count(spans: Column, kind: int) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", max_owners: int = MAX_OWNERS) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", max_owners: int = MAX_OWNERS, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """Secrets of every document: counts, a digest of the base spans, all spans, and how many values look live.
 
     Candidate values are hashed and counted over the corpus by distinct repositories (documents) and owners (column
     ``owner``). Assignments, access keys and hexadecimal keys are always reported. Other long mixed words are reported
-    if at most ``max_owners`` owners hold the value, as a copied example is not a secret. ``n_live`` counts the
-    reported values that belong to so few owners, ``n_example`` the others.
+    if the value is live: at most ``max_owners`` owners and ``max_documents`` documents hold it, as a widely copied example is
+    not a secret. ``n_live`` counts the reported values that are live, ``n_example`` the others.
 
     Spans are in characters, end exclusive. Null and empty texts have none. A null owner counts as no owner. Repeated
     rows return repeated rows. An empty table gives an empty result. Other columns are ignored.
@@ -65,7 +67,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", max_owners: int = MAX_O
     base = F.array_sort(F.concat(assign, _matches(text, 1, ACCESS), _matches(text, 2, HEX)))
     found = docs.select("doc_id", F.col(owner).alias("owner"), base.alias("base"), _matches(text, 3, MIXED).alias("mixed"))
     apart = F.filter("mixed", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    key = F.xxhash64(F.col("doc_id").cast("string"), F.to_json("base"), F.to_json("mixed"))
+    key = F.xxhash64(F.col("doc_id").cast("string"), F.col("owner").cast("string"), F.to_json("base"), F.to_json("mixed"))
     found = stage(found.withColumn("mixed", apart).withColumn("row", key), "secret-spans")
 
     spans = found.where("size(base) + size(mixed) > 0").select(
@@ -73,7 +75,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", max_owners: int = MAX_O
     ).withColumn("digest", F.sha2("span.value", 256)).distinct()
     per_owner = spans.groupBy("digest", "owner").agg(F.count_distinct("doc_id").alias("documents"))
     owners = per_owner.groupBy("digest").agg(F.count("owner").alias("owners"), F.sum("documents").alias("repositories"))
-    judged = spans.join(owners, "digest").withColumn("live", F.col("owners") <= max_owners)
+    judged = spans.join(owners, "digest").withColumn("live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_documents))
     per_row = judged.groupBy("row").agg(
         F.collect_list(F.when(F.col("live") & (F.col("span.kind") == 3), F.col("span"))).alias("added"),
         F.count_if("live").alias("n_live"),

@@ -26,34 +26,40 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents whose lines are mostly bad. The model learns from the labelled documents among ``docs``."""
+    """Drop documents whose lines are mostly bad. The model learns from the labelled documents among ``docs``.
+
+    A null or empty text is scored as one empty line. Rows without ``doc_id`` stay.
+    """
     scores = score_quality(docs, train_quality(docs, read_table(spark, base_dir, "labels")))
     return _without(docs, scores.where(F.col("score") < LEAST_QUALITY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest ``doc_id``, of each group of near duplicates; of repeated rows one stays."""
+    """Keep one document, that of the smallest ``doc_id``, of each group of near duplicates; of repeated rows one stays.
+
+    Null and empty texts are no duplicates. Different texts under one ``doc_id`` all stay if one of them is to be kept.
+    """
     groups = stage(near_duplicate_groups(docs), "near-duplicates")
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     unique = _without(docs, groups.where("not kept").unionByName(repeated.select("doc_id"), allowMissingColumns=True))
     kept = repeated.join(groups.where("kept"), "doc_id", "left_semi").select(F.col("doc_id").alias("_kept"))
-    once = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    once = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id", "text"])
     return unique.unionByName(once)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark passages in at least a twentieth of their words."""
+    """Drop documents that hold benchmark passages in at least a twentieth of their words. Null and empty texts stay."""
     return _without(docs, benchmark_overlap(docs, read_table(spark, base_dir, "benchmark")).where("contaminated"))
 
 
 def mask_personal_data_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Replace personal data in all texts and count ``n_chars`` anew; no document goes."""
+    """Replace personal data in all texts and count ``n_chars`` anew; no document goes and null texts stay null."""
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return mask_personal_data(docs).withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Place the token ids of all documents in training sequences."""
+    """Place the token ids of all documents in training sequences; a null or empty text is its end id alone."""
     return pack_documents(docs)
 
 

@@ -49,16 +49,18 @@ def place_documents(docs: DataFrame, shards: list[str] = SHARDS, slots: int = TA
 
 
 def write_shards(docs: DataFrame, path: str, shards: list[str] = SHARDS, slots: int = TABLE_SLOTS) -> None:
-    """Write all columns of ``docs`` to one folder for each shard, ``<path>/shard=<index>``."""
-    placed = place_documents(docs, shards, slots)
-    placed.repartition(len(shards), "shard").write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    """Write all columns of ``docs`` to one folder for each shard, ``<path>/shard=<index>``.
+
+    A large shard is written by several tasks, each to a file of about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``;
+    small shards share a task.
+    """
+    placed = place_documents(docs, shards, slots).hint("rebalance", "shard")
+    placed.write.partitionBy("shard").option("compression", "zstd").parquet(path)
 
 
 def shard_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes all documents to 64 shards and reports where each document lies, with the size of its text there."""
     path = run_folder(spark, "shards")
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")
-    write_shards(docs, path)
-    schema = "doc_id long, text string, lang string, source string, slot int, shard int"
-    stored = spark.read.schema(schema).parquet(path)
+    write_shards(read_table(spark, base_dir, "documents"), path)
+    stored = spark.read.schema("doc_id long, text string, slot int, shard int").parquet(path)
     return stored.select("doc_id", "shard", "slot", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"))

@@ -53,7 +53,7 @@ def _normal(value):
 def rows(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for record in frame[columns].itertuples(index=False, name=None):
-        out.append(tuple(None if (v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT) else _normal(v) for v in record))
+        out.append(tuple(None if (v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT or v is pd.NA) else _normal(v) for v in record))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 

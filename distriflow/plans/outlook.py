@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from distriflow.functions.measures import exact_product, round2, round2_exact
 from distriflow.functions.periods import add_months_to_date, yyyymm, yyyymm_shift
-from distriflow.plans.sales import GRAIN, SalesReport, brand_targets
+from distriflow.plans.sales import GRAIN, LABEL_GRAIN, SalesReport, brand_targets
 from distriflow.session import checkpoint_root
 from distriflow.settings import DEFAULT_SETTINGS, RunSettings
 
@@ -37,16 +37,16 @@ def known_sales(daily: DataFrame, labels: DataFrame, geography: DataFrame, days:
     by_day = daily.where("load_day IS NOT NULL").groupBy(
         "distributor_code", "sku", yyyymm(F.col("year"), F.col("period")).alias("yyyymm"), "load_day"
     ).agg(F.sum(F.coalesce("cases_mtd", F.lit(0.0)).cast("decimal(24,8)")).cast("double").alias("cases"))
-    snapshot = F.struct("load_day", "cases")
-    newest = {ALL_KNOWN: F.max(snapshot)} | {
-        month: F.max(F.when(F.col("load_day") <= F.lit(day), snapshot)) for month, day in days.items()
+    newest = {ALL_KNOWN: F.max_by("cases", "load_day")} | {
+        month: F.max_by("cases", F.when(F.col("load_day") <= F.lit(day), F.col("load_day"))) for month, day in days.items()
     }
     known = by_day.groupBy("distributor_code", "sku", "yyyymm").agg(*[pick.alias(f"known_{m}") for m, pick in newest.items()])
-    values = [F.when(F.col(f"known_{m}").isNotNull(), F.struct(F.lit(m).alias("known_in"), F.col(f"known_{m}.cases").alias("cases"))) for m in newest]
+    values = [F.when(F.col(f"known_{m}").isNotNull(), F.struct(F.lit(m).alias("known_in"), F.col(f"known_{m}").alias("cases"))) for m in newest]
     rows = known.select("distributor_code", "sku", "yyyymm", F.inline(F.array_compact(F.array(*values))))
-    joined = rows.join(F.broadcast(labels.where("NOT is_overlay")), "sku").join(geography, "distributor_code")
     volume = round2_exact(F.sum(exact_product(F.col("cases"), F.col("tons_per_case"))))
-    return joined.groupBy("known_in", *GRAIN).agg(volume.alias("volume"))
+    # Summed before the join by distributor, which sends all rows of a large one to a single task.
+    sums = rows.join(F.broadcast(labels.where("NOT is_overlay")), "sku").groupBy("known_in", *LABEL_GRAIN).agg(volume.alias("volume"))
+    return sums.join(geography, "distributor_code").select("known_in", *GRAIN, "volume")
 
 
 def _same_group(left: str, right: str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from distriflow.plans import sales
+from distriflow.plans import outlook, sales
 
 
 def plan_of(df):
@@ -14,7 +14,7 @@ def plan_of(df):
 @pytest.mark.parametrize(
     "job", [
         sales.segment_overlay_job, sales.daily_sales_report_job, sales.quarter_year_progress_job, sales.sales_attainment_job,
-        sales.prior_month_sales_job, sales.prior_month_to_date_sales_job,
+        sales.prior_month_sales_job, sales.prior_month_to_date_sales_job, outlook.month_end_outlook_job,
     ],
 )
 def test_sales_are_summed_before_places_are_attached(spark, small_dir, job, monkeypatch):

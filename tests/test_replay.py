@@ -8,6 +8,7 @@ from datetime import date, datetime
 from distriflow.plans import inventory
 from distriflow.settings import RunSettings
 from tests.feeds import write_empty, write_feed
+from tests.uploads import folders
 
 CYCLES = [202602, 202603]
 
@@ -45,6 +46,7 @@ def test_later_data_changes_no_earlier_cycle(spark, tmp_path):
     stored = first[202602][202601].adjustment
     assert stored is not None
     assert first[202603][202601].adjustment == stored  # carried, not computed again
+    assert not folders(tmp_path / "out", "distributor_code")  # a cycle is stored whole
     later = [upload("stock_counts", 1, datetime(2026, 3, 9), 99.0), upload("sellout_monthly", 1, datetime(2026, 3, 9), 77.0)]
     second = plans([row for row in known if row[1]["period"] != "1" or row[0] == "demand_forecast"] + known[:1] + known[3:4] + later)
     assert second[202602] == first[202602]

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from distriflow.sources.sinks import read_if_exists, register_table
+from distriflow.sources.sinks import read_if_exists, register_table, spread_folders
 
 LOG_SCHEMA = "report STRING, version STRING, columns STRING, partition_by STRING, published_at TIMESTAMP"
 
@@ -33,7 +33,7 @@ class PublishedReports:
     def publish(self, report: str, rows: DataFrame, partition_by: str = "distributor_code") -> None:
         """Write ``rows`` as the next version of ``report`` and let its name stand for it."""
         version = f"{report}_{uuid.uuid4().hex[:12]}"
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).orc(self._path(report, version))
+        spread_folders(rows, [partition_by]).write.partitionBy(partition_by).orc(self._path(report, version))
         columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
         entry = self.spark.range(1).select(
             F.lit(report).alias("report"), F.lit(version).alias("version"), F.lit(columns).alias("columns"),

@@ -158,7 +158,10 @@ def _joined_labels(labels: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _shingle_counts(texts: DataFrame, shingle_words: int) -> np.ndarray:
-    """In how many of ``texts`` the shingles of each hashed place occur."""
+    """In how many of ``texts`` the shingles of each hashed place occur.
+
+    Each task returns its own counts, most of them for the same places, so there is only one task for each core.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNT_PLACES, np.int64)
@@ -168,7 +171,8 @@ def _shingle_counts(texts: DataFrame, shingle_words: int) -> np.ndarray:
         places = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts[places])], ["place", "n"])
 
-    found = texts.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    texts = texts.select("text").coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    found = texts.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNT_PLACES, np.int64)
     counts[found["place"].to_numpy()] = found["n"].to_numpy()
     return counts

@@ -27,3 +27,15 @@ def test_sales_are_summed_before_places_are_attached(spark, small_dir, job, monk
     for k in joins:
         below = next(line for line in lines[k + 1 :] if not line.startswith(("Project", "Filter")))
         assert below.startswith("Aggregate")
+
+
+@pytest.mark.parametrize("job", [sales.quarter_year_progress_job])
+def test_more_daily_sales_are_summed_by_more_tasks(spark, small_dir, monkeypatch, job):
+    usual = job(spark, small_dir)
+    rows = sales.SalesReport(spark, small_dir).raw_daily.count()
+    monkeypatch.setattr(sales, "DAILY_ROWS_PER_TASK", rows // 20)
+    larger = job(spark, small_dir)
+    dealt = [line for line in plan_of(larger).splitlines() if "RepartitionByExpression" in line and "sku" in line]
+    assert dealt and all(int(line.rsplit(", ", 1)[1]) >= 20 for line in dealt)
+    assert larger.count() == usual.count() > 0
+    assert larger.exceptAll(usual).isEmpty()

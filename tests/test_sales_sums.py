@@ -29,7 +29,7 @@ def test_sales_are_summed_before_places_are_attached(spark, small_dir, job, monk
         assert below.startswith("Aggregate")
 
 
-@pytest.mark.parametrize("job", [sales.quarter_year_progress_job])
+@pytest.mark.parametrize("job", [sales.quarter_year_progress_job, sales.sales_attainment_job])
 def test_more_daily_sales_are_summed_by_more_tasks(spark, small_dir, monkeypatch, job):
     usual = job(spark, small_dir)
     rows = sales.SalesReport(spark, small_dir).raw_daily.count()

@@ -39,3 +39,15 @@ def test_more_daily_sales_are_summed_by_more_tasks(spark, small_dir, monkeypatch
     assert dealt and all(int(line.rsplit(", ", 1)[1]) >= 20 for line in dealt)
     assert larger.count() == usual.count() > 0
     assert larger.exceptAll(usual).isEmpty()
+
+
+def test_small_daily_rows_are_not_merged_into_few_tasks(spark, small_dir, monkeypatch):
+    report = sales.SalesReport(spark, small_dir)
+    monkeypatch.setattr(sales, "DAILY_ROWS_PER_TASK", report.daily_rows // 20)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        dealt = report._dealt_by_month(report.daily.selectExpr("distributor_code", "sku", "year * 100 + period AS yyyymm"))
+        assert dealt.rdd.getNumPartitions() >= 20
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
